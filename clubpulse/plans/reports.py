@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clubpulse import params as P
-from clubpulse.operators import catalog, checkins, events, profiles, quality
+from clubpulse.operators import (
+    approx, catalog, checkins, events, identity, models, partners, profiles, quality)
+from clubpulse.sources import requests
 from clubpulse.session import configure
 from clubpulse.sources.tables import ClubTables
 
@@ -229,3 +231,55 @@ def club_members_without_division(spark, tables_dir) -> DataFrame:
 
 def bridge_mismatches(spark, tables_dir) -> DataFrame:
     return quality.bridge_mismatches(tables(spark, tables_dir))
+
+
+# Identity.
+def login_lookup_job(spark, tables_dir) -> DataFrame:
+    return identity.resolve_logins(tables(spark, tables_dir))
+
+
+def identifier_collisions(spark, tables_dir) -> DataFrame:
+    return identity.identifier_collisions(tables(spark, tables_dir))
+
+
+def identity_clusters(spark, tables_dir) -> DataFrame:
+    return identity.identity_clusters(tables(spark, tables_dir))
+
+
+# Request log.
+def parse_request_log_status(spark, tables_dir) -> DataFrame:
+    return requests.parse_request_log(tables(spark, tables_dir).api_requests)
+
+
+def request_log_summary(spark, tables_dir) -> DataFrame:
+    return requests.request_log_summary(tables(spark, tables_dir).api_requests)
+
+
+# Approximate dashboards.
+def approx_distinct_members(spark, tables_dir) -> DataFrame:
+    return approx.approx_distinct_members(tables(spark, tables_dir))
+
+
+def checkin_time_quantiles(spark, tables_dir) -> DataFrame:
+    return approx.checkin_time_quantiles(tables(spark, tables_dir))
+
+
+def approx_top_people(spark, tables_dir) -> DataFrame:
+    return approx.approx_top_people(tables(spark, tables_dir), P.REPORT_DATE)
+
+
+def training_partners(spark, tables_dir) -> DataFrame:
+    return partners.training_partners(tables(spark, tables_dir))
+
+
+# Predictions.
+def churn_risk(spark, tables_dir) -> DataFrame:
+    return models.churn_risk(tables(spark, tables_dir), P.CHURN_CUTOFF)
+
+
+def no_show_prediction(spark, tables_dir) -> DataFrame:
+    return models.no_show_prediction(tables(spark, tables_dir), P.NO_SHOW_CUTOFF)
+
+
+def weekly_checkin_forecast(spark, tables_dir) -> DataFrame:
+    return models.weekly_checkin_forecast(tables(spark, tables_dir), P.REPORT_DATE)
