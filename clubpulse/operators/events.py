@@ -204,8 +204,16 @@ def event_details(t: ClubTables, club_id=None, division_ids=None, start=None,
                                        "division_id")
                 .select("club_id", "event_id").distinct()
                 .join(events, "event_id"))
-    event_ids = selected.select("event_id").distinct()
-    links = t.event_divisions.join(event_ids, "event_id", "left_semi")
+    # With a filter the chosen events are few, so both child tables are cut to
+    # them before aggregating; without one nearly every event is chosen and
+    # the lists are built straight from the tables (the final join drops the
+    # rest).
+    narrowing = club_id is not None or bool(ids) or (start is not None and end is not None)
+    links, attendance = t.event_divisions, t.event_attendance
+    if narrowing:
+        event_ids = selected.select("event_id").distinct()
+        links = links.join(event_ids, "event_id", "left_semi")
+        attendance = attendance.join(event_ids, "event_id", "left_semi")
 
     division_lists = (links.join(divisions.select("division_id", "division"), "division_id")
                       .groupBy("event_id")
@@ -217,8 +225,7 @@ def event_details(t: ClubTables, club_id=None, division_ids=None, start=None,
                .select("person_id", "division_id"))
     people = t.people.filter(visible_person("status")).select(
         "person_id", "name", "nickname", "status")
-    player_rows = (t.event_attendance.join(event_ids, "event_id", "left_semi")
-                   .join(members, "person_id")
+    player_rows = (attendance.join(members, "person_id")
                    .join(links, ["event_id", "division_id"])
                    .join(people, "person_id")
                    .join(divisions.select("division_id", "division"), "division_id", "left"))
