@@ -7,7 +7,7 @@ Spark), which stay exact while a group is small; quantiles use Spark's
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubpulse.functions.expressions import day_after, iso_week_id, live, midnight_days_before
@@ -59,7 +59,7 @@ def approx_top_people(t: ClubTables, as_of, days: int = 90, share: float = 0.01)
     window = t.checkins.filter(live() & (F.col("ts") >= midnight_days_before(as_of, days))
                                & (F.col("ts") < day_after(as_of)))
     per_person = window.groupBy("club_id", "person_id").agg(F.count("*").alias("c"))
-    club = Window.partitionBy("club_id")
-    return (per_person.withColumn("total", F.sum("c").over(club))
+    totals = per_person.groupBy("club_id").agg(F.sum("c").alias("total"))
+    return (per_person.join(totals, "club_id")
             .filter(F.col("c") >= F.lit(share) * F.col("total"))
             .select("club_id", "person_id", F.col("c").cast("double").alias("approx_checkins")))

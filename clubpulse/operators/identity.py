@@ -41,6 +41,38 @@ def identifier_values(people: DataFrame, folder=fold_trimmed,
             .filter(F.col("value").isNotNull() & (F.col("value") != "")))
 
 
+def _lookup(t: ClubTables) -> DataFrame:
+    """(type, key, pid): the lowest person_id per folded identifier value, for
+    type 'N' (username, email or phone) and type 'G' (email only)."""
+    values = identifier_values(t.people, folder=_login_fold)
+    any_column = (values.groupBy("value").agg(F.min("person_id").alias("pid"))
+                  .withColumn("type", F.lit("N")))
+    email_only = (values.filter(F.col("source") == "email").groupBy("value")
+                  .agg(F.min("person_id").alias("pid")).withColumn("type", F.lit("G")))
+    return any_column.unionByName(email_only).withColumnRenamed("value", "key")
+
+
+def _resolve(t: ClubTables, lookups: DataFrame, keep: list[str], details) -> DataFrame:
+    matched = (lookups.withColumn("key", _login_fold(F.col("identifier")))
+               .join(_lookup(t), ["type", "key"], "left"))
+    people = t.people.select(*details).withColumnRenamed("person_id", "pid")
+    return (matched.join(people, "pid", "left")
+            .select(*keep, "identifier", F.col("pid").isNotNull().alias("found"),
+                    F.col("pid").alias("person_id"),
+                    *[c for c in details if c != "person_id"]))
+
+
+def resolve_identifiers(t: ClubTables, identifiers: DataFrame) -> DataFrame:
+    """Match a table of identifiers (column ``identifier``) against username,
+    email or phone; one person each, the lowest person_id."""
+    return _resolve(t, identifiers.withColumn("type", F.lit("N")), [], PERSON_DETAILS)
+
+
+def resolve_emails(t: ClubTables, identifiers: DataFrame) -> DataFrame:
+    """Match a table of identifiers against email only, with every people column."""
+    return _resolve(t, identifiers.withColumn("type", F.lit("G")), [], t.people.columns)
+
+
 def resolve_logins(t: ClubTables, api_requests: DataFrame | None = None) -> DataFrame:
     """Resolve each logged '/login' request to the lowest matching person_id.
 
@@ -49,20 +81,8 @@ def resolve_logins(t: ClubTables, api_requests: DataFrame | None = None) -> Data
     """
     log = t.api_requests if api_requests is None else api_requests
     reqs = (R.route_requests(log, R.LOGIN).filter("parsed")
-            .select("request_id", "type", "identifier",
-                    _login_fold(F.col("identifier")).alias("key")))
-    values = identifier_values(t.people, folder=_login_fold)
-    any_column = (values.groupBy("value").agg(F.min("person_id").alias("pid"))
-                  .withColumn("type", F.lit("N")))
-    email_only = (values.filter(F.col("source") == "email").groupBy("value")
-                  .agg(F.min("person_id").alias("pid")).withColumn("type", F.lit("G")))
-    lookup = any_column.unionByName(email_only).withColumnRenamed("value", "key")
-    matched = reqs.join(lookup, ["type", "key"], "left")
-    details = t.people.select(*PERSON_DETAILS).withColumnRenamed("person_id", "pid")
-    return (matched.join(details, "pid", "left")
-            .select("request_id", "identifier", F.col("pid").isNotNull().alias("found"),
-                    F.col("pid").alias("person_id"),
-                    *[c for c in PERSON_DETAILS if c != "person_id"]))
+            .select("request_id", "type", "identifier"))
+    return _resolve(t, reqs, ["request_id"], PERSON_DETAILS)
 
 
 def identifier_collisions(t: ClubTables) -> DataFrame:

@@ -151,3 +151,59 @@ def event_status(requests, events):
         if v[0] == "updated":
             v[3] = table[v[2]]["status"]
     return {k: tuple(v) for k, v in out.items()}, table
+
+
+def _valid_date(s):
+    if not re.fullmatch(r"\d{4}-\d{2}-\d{2}", s):
+        return None
+    try:
+        return dt.date.fromisoformat(s)
+    except ValueError:
+        return None
+
+
+def _valid_time(s):
+    m = re.fullmatch(r"(\d{2}):(\d{2})", s)
+    if not m or int(m.group(1)) > 23 or int(m.group(2)) > 59:
+        return None
+    return dt.time(int(m.group(1)), int(m.group(2)))
+
+
+def create_events(requests, events, memberships, people):
+    next_id = max((e["event_id"] for e in events), default=0)
+    status = {p["person_id"]: p["status"] for p in people}
+    members = {}
+    for m in memberships:
+        members.setdefault(m["division_id"], set()).add(m["person_id"])
+    out, new_events, links, invited = {}, [], [], []
+    for r in distinct_requests(requests, "/nuevo_evento"):
+        body = parse(r["body"])
+        rid = r["request_id"]
+        if body is None:
+            out[rid] = ("rejected", "unparseable", None, 0, 0)
+            continue
+        ids = body.get("division_ids")
+        if not isinstance(ids, list):
+            out[rid] = ("rejected", "missing division_ids", None, 0, 0)
+            continue
+        date_text, time_text = text(body.get("date")), text(body.get("time"))
+        date_text = None if date_text == "" else date_text
+        time_text = None if time_text == "" else time_text
+        day = _valid_date(date_text) if date_text is not None else None
+        clock = _valid_time(time_text) if time_text is not None else None
+        if (date_text is not None and day is None) or (time_text is not None and clock is None):
+            out[rid] = ("rejected", "bad date", None, 0, 0)
+            continue
+        next_id += 1
+        ts = dt.datetime.combine(day, clock or dt.time()) if day else None
+        new_events.append((next_id, ts, text(body.get("kind")), text(body.get("subkind")),
+                           text(body.get("note")), "A"))
+        divisions = sorted({to_id(x) for x in ids if to_id(x) is not None})
+        people_in = set()
+        for d in divisions:
+            links.append((next_id, d))
+            people_in |= {p for p in members.get(d, ()) if status.get(p) not in (None, 0, 6)
+                          and p in status}
+        invited += [(next_id, p, "I") for p in sorted(people_in)]
+        out[rid] = ("inserted", None, next_id, len(divisions), len(people_in))
+    return out, new_events, links, invited

@@ -151,3 +151,25 @@ def test_backfill_and_roster_gaps(golden):
     assert gaps.count() == 0
     stray = {(r["event_id"], r["person_id"]) for r in events.stray_attendance(golden).collect()}
     assert stray == set()
+
+
+def test_resolve_identifier_tables(spark, golden):
+    ids = spark.createDataFrame([("555-01",), ("ARUIZ",), ("nobody",), ("teo@example.com",),
+                                 ("jpaz",)], "identifier STRING")
+    got = {r["identifier"]: r["person_id"] for r in identity.resolve_identifiers(golden, ids).collect()}
+    assert got == {"555-01": 1, "ARUIZ": 2, "nobody": None, "teo@example.com": 4, "jpaz": 1}
+    emails = {r["identifier"]: r["person_id"] for r in identity.resolve_emails(golden, ids).collect()}
+    assert emails == {"555-01": None, "ARUIZ": None, "nobody": None, "teo@example.com": 4,
+                      "jpaz": None}
+
+
+def test_service_table_rename(spark):
+    from clubpulse.sources.schemas import SCHEMAS
+    from clubpulse.sources.service_db import rename_service_table
+    # A made-up row in the service database's column layout.
+    df = spark.createDataFrame([(7, 2, 1, 5, dt.datetime(2025, 1, 2, 9), "nota", "A")],
+                               "codasistencia INT, codactividad INT, codclub INT, codpersona INT, "
+                               "fecha TIMESTAMP_NTZ, observacion STRING, estado STRING")
+    out = rename_service_table(df, "actividades_asistencia")
+    assert out.schema == SCHEMAS["checkins"]
+    assert out.collect()[0]["checkin_id"] == 7
