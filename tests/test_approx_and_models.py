@@ -96,3 +96,28 @@ def test_forecast_covers_next_four_weeks(tables):
     weeks = sorted({r["week_id"] for r in df.collect()})
     assert weeks == [202608, 202609, 202610, 202611]
     assert df.filter("forecast < 0").count() == 0
+
+
+def test_forecast_equals_least_squares(tables):
+    import datetime as dt
+
+    import numpy as np
+
+    as_of = dt.date(2026, 2, 10)
+    monday = as_of - dt.timedelta(days=as_of.weekday())
+    first = monday - dt.timedelta(weeks=12)
+    series = defaultdict(lambda: [0] * 12)
+    for r in tables.checkins.filter(
+            (F.col("status") == "A") & (F.col("ts") >= F.lit(str(first)).cast("timestamp_ntz"))
+            & (F.col("ts") < F.lit(str(monday)).cast("timestamp_ntz"))).collect():
+        week = (r["ts"].date() - first).days // 7
+        series[(r["club_id"], r["activity_id"])][week] += 1
+    got = {(r["club_id"], r["activity_id"], r["week_start"]): r["forecast"]
+           for r in models.weekly_checkin_forecast(tables, as_of).collect()}
+    assert len(got) == 4 * len(series)
+    for (club, activity), ys in series.items():
+        slope, icpt = np.polyfit(np.arange(12), np.array(ys, dtype=float), 1)
+        for h in range(1, 5):
+            want = max(0.0, icpt + slope * (12 + h))
+            start = monday + dt.timedelta(weeks=h)
+            assert abs(got[(club, activity, start)] - want) < 1e-6

@@ -82,6 +82,9 @@ def test_nightly_refresh_replaces_same_date(spark, odd_dir, out):
     assert first == second and len(first) == 6
     other = jobs.nightly_report_refresh(spark, odd_dir, out, "2026-01-10").collect()
     assert len(other) == 6
+    from clubpulse.plans.jobs import _standard_reports
+    direct = _standard_reports(ClubTables.read(spark, odd_dir), AS_OF)
+    assert {name: df.count() for name, df in direct.items()} == first
     stored = spark.read.parquet(os.path.join(out, "weekly_compliance"))
     assert stored.filter(F.col("as_of") == F.lit(AS_OF).cast("date")).count() == first[
         "weekly_compliance"]
