@@ -5,8 +5,10 @@ on its new requests against the table as left by all earlier batches. The
 maintained table is kept merge-on-read: the base table stays untouched and
 every batch writes only its delta (appended rows and accepted updates with
 their ``seq``) under ``batch=<id>``; reading the table applies the latest
-update per key. A replayed batch overwrites its own folders and reads only
-earlier batches, and copies of a request are dropped by the stream's
+update per key. Every ``compact_every`` batches a snapshot of the
+table as left by all earlier batches is written, and reads start from the
+newest snapshot instead of replaying every delta. A replayed batch
+overwrites its own folders and reads only earlier batches, and copies of a request are dropped by the stream's
 de-duplication state, so a stop and restart applies no request twice.
 Requests are assumed to arrive in request_id order, as the log is written.
 """
@@ -23,7 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 from clubpulse.operators import changes as C
 from clubpulse.sources import requests as R
 from clubpulse.sources.tables import ClubTables
-from clubpulse.streaming.sources import read_batches, read_stream, write_batch
+from clubpulse.streaming.sources import (
+    completed_batches, read_batches, read_stream, write_batch)
 
 
 @dataclass(frozen=True)
@@ -58,18 +61,27 @@ def _update_schema(feed: ChangeFeed) -> str:
 
 def current_table(spark: SparkSession, feed: ChangeFeed, base: ClubTables, out_dir: str,
                   before: int | None = None) -> DataFrame:
-    """The maintained table: base rows plus appended rows, with the value of
-    the latest accepted update (highest seq) per key."""
-    table = base.table(feed.table)
+    """The maintained table: the newest snapshot (or the base table) plus
+    rows appended since, with the value of the latest accepted update
+    (highest seq) per key."""
+    columns = base.table(feed.table).columns
+    snapshots = [k for k in completed_batches(spark, f"{out_dir}/snapshots")
+                 if before is None or k <= before]
+    since = max(snapshots) if snapshots else None
+    if since is None:
+        table = base.table(feed.table)
+    else:
+        table = spark.read.schema(base.table(feed.table).schema).parquet(
+            f"{out_dir}/snapshots/batch={since}")
     if feed.insert_schema:
-        inserted = read_batches(spark, f"{out_dir}/inserted", feed.insert_schema, before)
+        inserted = read_batches(spark, f"{out_dir}/inserted", feed.insert_schema, before, since)
         table = table.unionByName(inserted.drop("batch"))
-    updates = read_batches(spark, f"{out_dir}/updates", _update_schema(feed), before)
+    updates = read_batches(spark, f"{out_dir}/updates", _update_schema(feed), before, since)
     latest = (updates.groupBy(*feed.keys)
               .agg(F.max_by(feed.value, "seq").alias("_latest")))
     return (table.join(latest, list(feed.keys), "left")
             .withColumn(feed.value, F.coalesce("_latest", feed.value))
-            .select(*base.table(feed.table).columns))
+            .select(*columns))
 
 
 def outcomes(spark: SparkSession, feed: ChangeFeed, base: ClubTables, out_dir: str) -> DataFrame:
@@ -85,9 +97,16 @@ def outcomes(spark: SparkSession, feed: ChangeFeed, base: ClubTables, out_dir: s
     return rows
 
 
+def compact(spark: SparkSession, feed: ChangeFeed, base: ClubTables, out_dir: str,
+            batch_id: int) -> None:
+    """Snapshot the table as left by all batches before ``batch_id``."""
+    table = current_table(spark, feed, base, out_dir, before=batch_id)
+    write_batch(table, f"{out_dir}/snapshots", batch_id)
+
+
 def start_change_stream(spark: SparkSession, feed: ChangeFeed, base: ClubTables,
                         source_dir: str, out_dir: str, once: bool = True,
-                        **read_opts) -> StreamingQuery:
+                        compact_every: int = 100, **read_opts) -> StreamingQuery:
     """Start applying ``feed``'s requests as they arrive in ``source_dir``."""
     requests = (read_stream(spark, source_dir, "api_requests", **read_opts)
                 .filter(F.col("route") == feed.route)
@@ -97,6 +116,8 @@ def start_change_stream(spark: SparkSession, feed: ChangeFeed, base: ClubTables,
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            if batch_id > 0 and batch_id % compact_every == 0:
+                compact(spark, feed, base, out_dir, batch_id)
             table = current_table(spark, feed, base, out_dir, before=batch_id)
             result = feed.apply(base.with_table(feed.table, table), batch)
             outcome_rows = result.outcomes

@@ -33,9 +33,25 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
+def completed_batches(spark: SparkSession, root: str) -> list[int]:
+    """Batch ids under ``root`` whose write finished (``_SUCCESS`` present)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    done = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("batch=") and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done.append(int(name.split("=", 1)[1]))
+    return sorted(done)
+
+
 def read_batches(spark: SparkSession, root: str, schema: str,
-                 before: int | None = None) -> DataFrame:
-    """All rows written by earlier micro-batches (``batch`` < ``before``)."""
+                 before: int | None = None, since: int | None = None) -> DataFrame:
+    """Rows written by micro-batches ``since`` <= batch < ``before``."""
     full_schema = f"{schema}, batch BIGINT"
     try:
         df = spark.read.schema(full_schema).parquet(root)
@@ -45,4 +61,6 @@ def read_batches(spark: SparkSession, root: str, schema: str,
         return spark.createDataFrame([], full_schema)
     if before is not None:
         df = df.filter(F.col("batch") < int(before))
+    if since is not None:
+        df = df.filter(F.col("batch") >= int(since))
     return df

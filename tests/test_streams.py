@@ -84,9 +84,12 @@ def test_change_stream_equals_batch_job(spark, odd_dir, scratch, feed, batch_fn)
     paths = _split(spark, odd_dir, "api_requests", "request_id", 4, staged)
     base = ClubTables.read(spark, odd_dir)
     _arrive(paths, source, "api_requests", 0, 2)
-    SC.start_change_stream(spark, feed, base, source, out, max_files_per_trigger=1).awaitTermination()
+    SC.start_change_stream(spark, feed, base, source, out, compact_every=2,
+                           max_files_per_trigger=1).awaitTermination()
     _arrive(paths, source, "api_requests", 2, 4)
-    SC.start_change_stream(spark, feed, base, source, out, max_files_per_trigger=1).awaitTermination()
+    SC.start_change_stream(spark, feed, base, source, out, compact_every=2,
+                           max_files_per_trigger=1).awaitTermination()
+    assert os.path.isdir(os.path.join(out, "snapshots", "batch=2"))
     batch = batch_fn(base)
     got = sorted(tuple(r) for r in SC.outcomes(spark, feed, base, out).collect())
     want = sorted(tuple(r) for r in batch.outcomes.select(*SC.outcomes(
