@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clubpulse.functions.expressions import fold, fold_trimmed
+from clubpulse.functions.expressions import fold_trimmed
 from clubpulse.session import checkpoint
 from clubpulse.sources import requests as R
 from clubpulse.sources.tables import ClubTables

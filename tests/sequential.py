@@ -2,7 +2,7 @@
 
 It applies logged requests in request_id order to small tables held in
 dictionaries, the way the club service applies them, and is the brute-force
-reference the bulk Spark jobs are compared with.
+model the bulk Spark jobs are compared with.
 """
 
 import datetime as dt
