@@ -113,12 +113,18 @@ FROM checkins WHERE ts >= TIMESTAMP '{P.day_after()}' OR ts < TIMESTAMP '{P.days
 
 
 def _exists_flag(df: DataFrame, keys: DataFrame, on: str, flag: str) -> DataFrame:
-    """Add ``flag`` = the value of ``on`` is not among ``keys`` (NULL ids are not flagged)."""
-    marked = keys.select(F.col(keys.columns[0]).alias(on)).distinct().withColumn(
-        "_found", F.lit(True))
-    return (df.join(marked, on, "left")
-            .withColumn(flag, F.col(on).isNotNull() & F.col("_found").isNull())
-            .drop("_found"))
+    """Add ``flag`` = the value of ``on`` is not among ``keys`` (NULL ids are not flagged).
+
+    The distinct ids of ``df`` are checked first, so only the (usually few)
+    missing ids are joined back to the rows; AQE broadcasts that set once it
+    has measured it, and the large table is not shuffled on a hot id.
+    """
+    parent = keys.select(F.col(keys.columns[0]).alias(on))
+    missing = (df.select(on).distinct().join(parent, on, "left_anti")
+               .filter(F.col(on).isNotNull()).withColumn("_missing", F.lit(True)))
+    return (df.join(missing, on, "left")
+            .withColumn(flag, F.coalesce("_missing", F.lit(False)))
+            .drop("_missing"))
 
 
 def orphan_checkins(t: ClubTables) -> DataFrame:
