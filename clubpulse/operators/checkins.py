@@ -708,3 +708,38 @@ FROM (
 ) x LEFT JOIN codes c ON c.code_type = 'activity' AND c.code_id = x.activity_id
 WHERE rk <= 3
 """
+
+
+def staff_weekly_checkins(t: ClubTables) -> DataFrame:
+    """Per division and ISO week: live check-ins of the division's staff
+    (active memberships with a role other than player in active divisions),
+    how many of them trained, and the staff count."""
+    staff = (t.memberships.filter((F.col("role_id") != PLAYER_ROLE) & (F.col("status") == "A"))
+             .select("person_id", "division_id")
+             .join(t.divisions.filter(F.col("status") == "A").select("division_id"),
+                   "division_id")
+             .distinct())
+    weekly = (live_checkins(t).groupBy("person_id", iso_week_id("ts").alias("week_id"))
+              .agg(F.count("*").alias("n")))
+    sizes = staff.groupBy("division_id").agg(F.count("*").alias("staff"))
+    return (weekly.join(staff, "person_id")
+            .groupBy("division_id", "week_id")
+            .agg(F.sum("n").alias("checkins"), F.count("*").alias("active"))
+            .join(sizes, "division_id")
+            .select("division_id", "week_id", "checkins", "active", "staff"))
+
+
+STAFF_WEEKLY_CHECKINS_SQL = """
+WITH staff AS (
+  SELECT DISTINCT m.division_id, m.person_id
+  FROM memberships m JOIN divisions d ON d.division_id = m.division_id AND d.status = 'A'
+  WHERE m.role_id <> 1 AND m.status = 'A'
+), weekly AS (
+  SELECT person_id, CAST(yearweek(ts) AS INTEGER) AS week_id, count(*) AS n
+  FROM checkins WHERE status = 'A' GROUP BY ALL
+), sizes AS (SELECT division_id, count(*) AS staff FROM staff GROUP BY ALL)
+SELECT s.division_id, w.week_id, CAST(sum(w.n) AS BIGINT) AS checkins, count(*) AS active,
+       any_value(z.staff) AS staff
+FROM weekly w JOIN staff s ON s.person_id = w.person_id JOIN sizes z ON z.division_id = s.division_id
+GROUP BY s.division_id, w.week_id
+"""

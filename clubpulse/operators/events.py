@@ -498,3 +498,42 @@ SELECT coalesce(c.person_id, m.person_id) AS person_id, coalesce(c.month, m.mont
        CAST(coalesce(m.present, 0) AS BIGINT) AS present
 FROM c FULL JOIN m ON c.person_id = m.person_id AND c.month = m.month
 """
+
+
+def event_presence_by_kind(t: ClubTables) -> DataFrame:
+    """Per club, event kind and subkind over finished events: events, invited
+    pairs, pairs present (lowest mark P or PN, NULL first) and the rate, to
+    compare turnout at matches with practices."""
+    clubs_of = (t.event_divisions.join(t.divisions.select("division_id", "club_id"),
+                                       "division_id")
+                .select("event_id", "club_id").distinct())
+    events = finished_events(t).select("event_id", "kind", "subkind")
+    pairs = (t.event_attendance.join(events.select("event_id"), "event_id", "left_semi")
+             .groupBy("event_id", "person_id").agg(_lowest_mark().alias("mark"))
+             .groupBy("event_id")
+             .agg(F.count("*").alias("invited"),
+                  F.count_if(F.col("mark").isin(*PRESENT_MARKS)).alias("present")))
+    return (events.join(clubs_of, "event_id").join(pairs, "event_id")
+            .groupBy("club_id", "kind", "subkind")
+            .agg(F.count("*").alias("events"), F.sum("invited").alias("invited"),
+                 F.sum("present").alias("present"))
+            .withColumn("rate", F.col("present") / F.col("invited")))
+
+
+EVENT_PRESENCE_BY_KIND_SQL = """
+WITH ce AS (
+  SELECT DISTINCT ed.event_id, d.club_id FROM event_divisions ed JOIN divisions d ON d.division_id = ed.division_id
+), pairs AS (
+  SELECT a.event_id, a.person_id,
+         CASE WHEN count(*) FILTER (WHERE a.mark IS NULL) > 0 THEN NULL ELSE min(a.mark) END AS mark
+  FROM event_attendance a JOIN club_events e ON e.event_id = a.event_id AND e.status = 'F' GROUP BY ALL
+), pe AS (
+  SELECT event_id, count(*) AS invited, count(*) FILTER (WHERE mark IN ('P', 'PN')) AS present
+  FROM pairs GROUP BY event_id
+)
+SELECT ce.club_id, e.kind, e.subkind, count(*) AS events, CAST(sum(pe.invited) AS BIGINT) AS invited,
+       CAST(sum(pe.present) AS BIGINT) AS present, sum(pe.present)::DOUBLE / sum(pe.invited) AS rate
+FROM club_events e JOIN ce ON ce.event_id = e.event_id JOIN pe ON pe.event_id = e.event_id
+WHERE e.status = 'F'
+GROUP BY ALL
+"""

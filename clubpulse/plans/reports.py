@@ -283,3 +283,11 @@ def no_show_prediction(spark, tables_dir) -> DataFrame:
 
 def weekly_checkin_forecast(spark, tables_dir) -> DataFrame:
     return models.weekly_checkin_forecast(tables(spark, tables_dir), P.REPORT_DATE)
+
+
+def event_presence_by_kind(spark, tables_dir) -> DataFrame:
+    return events.event_presence_by_kind(tables(spark, tables_dir))
+
+
+def staff_weekly_checkins(spark, tables_dir) -> DataFrame:
+    return checkins.staff_weekly_checkins(tables(spark, tables_dir))
