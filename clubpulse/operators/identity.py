@@ -112,12 +112,14 @@ FROM v GROUP BY value HAVING count(DISTINCT person_id) >= 2
 """
 
 
-def identity_clusters(t: ClubTables, max_rounds: int = 50) -> DataFrame:
+def identity_clusters(t: ClubTables) -> DataFrame:
     """Connected components of people linked by a shared folded identifier.
 
     Label propagation on the bipartite (value, person) graph: every round a
     value takes the lowest label of its people and each person the lowest
-    label of its values, until no label changes. Only values held by two or
+    label of its values; then each person also takes its label's own label
+    (pointer jumping), so long chains of links converge in logarithmically
+    many rounds. It runs until no label changes. Only values held by two or
     more people can link anyone, so the graph is cut to those first. Each
     round's labels are checkpointed to the session's checkpoint folder,
     which keeps the plan short and survives lost executors.
@@ -127,11 +129,16 @@ def identity_clusters(t: ClubTables, max_rounds: int = 50) -> DataFrame:
               .select("value"))
     edges = checkpoint(values.join(shared, "value"))
     labels = edges.select("person_id").distinct().withColumn("label", F.col("person_id"))
-    for _ in range(max_rounds):
+    while True:
         value_label = (edges.join(labels, "person_id")
                        .groupBy("value").agg(F.min("label").alias("label")))
-        new_labels = checkpoint(edges.join(value_label, "value")
-                                .groupBy("person_id").agg(F.min("label").alias("label")))
+        spread = (edges.join(value_label, "value")
+                  .groupBy("person_id").agg(F.min("label").alias("label")))
+        jumped = (spread.join(spread.select(F.col("person_id").alias("label"),
+                                            F.col("label").alias("label_of_label")),
+                              "label", "left")
+                  .select("person_id", F.least("label", "label_of_label").alias("label")))
+        new_labels = checkpoint(jumped)
         changed = (new_labels.join(labels.withColumnRenamed("label", "old"), "person_id")
                    .filter(F.col("label") != F.col("old")).limit(1).count())
         labels = new_labels

@@ -173,3 +173,15 @@ def test_service_table_rename(spark):
     out = rename_service_table(df, "actividades_asistencia")
     assert out.schema == SCHEMAS["checkins"]
     assert out.collect()[0]["checkin_id"] == 7
+
+
+def test_identity_clusters_follow_long_chains(spark):
+    from clubpulse.sources.schemas import SCHEMAS
+    # Made-up people: each one's email equals the previous one's phone, a chain of 40.
+    rows = [(i, f"P{i}", None, f"user{i}", f"k{i - 1}" if i > 1 else None, f"k{i}",
+             None, None, None, None, 1) for i in range(1, 41)]
+    people = spark.createDataFrame(rows, SCHEMAS["people"])
+    t = golden_tables(spark).with_table("people", people)
+    got = identity.identity_clusters(t).collect()
+    assert {r["cluster_id"] for r in got} == {1}
+    assert {r["cluster_size"] for r in got} == {40} and len(got) == 40
