@@ -47,14 +47,19 @@ def read_written(spark: SparkSession, root: str, name: str, schema=None) -> Data
 # --------------------------------------------------------------------------
 # Loading.
 
+def copy_tables(spark: SparkSession, tables_dir: str, out_dir: str, names) -> None:
+    """Write the named tables unchanged, with their declared schemas, to ``out_dir``."""
+    t = _tables(spark, tables_dir)
+    for name in names:
+        write_table(t.table(name).select(
+            *[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields]), out_dir, name)
+
+
 def load_club_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Read every club table with its declared schema, write it unchanged as a
     curated table, and write the health report (rows, repeated rows,
     dangling references) as a table too."""
-    t = _tables(spark, tables_dir)
-    for name in quality.CLUB_TABLES:
-        write_table(t.table(name).select(
-            *[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields]), out_dir, name)
+    copy_tables(spark, tables_dir, out_dir, quality.CLUB_TABLES)
     curated = ClubTables.read(spark, out_dir)
     write_table(quality.table_health(curated), out_dir, "table_health")
     return read_written(spark, out_dir, "table_health")
@@ -115,6 +120,9 @@ def event_creation_job(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
     return read_written(spark, out_dir, "outcomes")
 
 
+ROSTER_TABLES = ("club_events", "event_divisions", "memberships", "people", "event_attendance")
+
+
 def backfill_event_rosters(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
     """Append an unmarked attendance row for every eligible member of a coming
     event who has none, to the event_attendance table of ``tables_dir`` (a

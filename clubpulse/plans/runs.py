@@ -44,7 +44,7 @@ def event_creation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backfill_event_rosters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill a curated copy of the tables (the raw folder stays read-only)."""
     curated = scratch_path(spark, "curated")
-    jobs.load_club_tables(spark, tables_dir, curated)
+    jobs.copy_tables(spark, tables_dir, curated, jobs.ROSTER_TABLES)
     return jobs.backfill_event_rosters(spark, curated, P.REPORT_DATE)
 
 
