@@ -41,7 +41,7 @@ def live_checkins(t: ClubTables, start=None, end_exclusive=None, activity_id=Non
     return filter_if(c, person_id, F.col("person_id") == person_id)
 
 
-def _week_label(monday: str = "monday"):
+def week_label(monday: str = "monday"):
     return F.concat(F.date_format(monday, "dd/MM/yy"), F.lit("-"),
                     F.date_format(F.date_add(monday, 6), "dd/MM/yy"))
 
@@ -195,7 +195,7 @@ FROM checkins WHERE status = 'A' AND ts >= TIMESTAMP '{P.days_before(30)}'
 # --------------------------------------------------------------------------
 # Weekly compliance.
 
-def _weekly_counts(t: ClubTables, as_of, days: int, activity_id=None) -> DataFrame:
+def weekly_counts(t: ClubTables, as_of, days: int, activity_id=None) -> DataFrame:
     return (live_checkins(t, midnight_days_before(as_of, days), None, activity_id)
             .groupBy("activity_id", "person_id", week_monday("ts").alias("monday"))
             .agg(F.count("*").alias("checkins"), F.min("ts").alias("first_ts")))
@@ -204,7 +204,7 @@ def _weekly_counts(t: ClubTables, as_of, days: int, activity_id=None) -> DataFra
 def _finish_compliance(counts: DataFrame, t: ClubTables, expected: int, keys: list[str]):
     names = t.people.select("person_id", "name")
     return (counts.join(names, "person_id")
-            .withColumn("week_label", _week_label("monday"))
+            .withColumn("week_label", week_label("monday"))
             .withColumn("expected", F.lit(int(expected)))
             .withColumn("attendance_pct", percent_text("checkins", expected))
             .orderBy(F.desc("name"), "first_ts", "person_id", *[k for k in keys
@@ -218,7 +218,7 @@ def weekly_compliance(t: ClubTables, as_of, expected: int = 3, days: int = 90,
 
     Ordered by name descending, then the week's earliest check-in.
     """
-    counts = _weekly_counts(t, as_of, days, activity_id)
+    counts = weekly_counts(t, as_of, days, activity_id)
     return _finish_compliance(counts, t, expected, ["activity_id", "person_id", "name"])
 
 
@@ -231,7 +231,7 @@ def weekly_compliance_by_division(t: ClubTables, as_of, expected: int = 3, days:
     members = t.memberships.select("person_id", "division_id")
     if ids:
         members = members.filter(F.col("division_id").isin(ids))
-    counts = (_weekly_counts(t, as_of, days, activity_id)
+    counts = (weekly_counts(t, as_of, days, activity_id)
               .join(members, "person_id")
               .groupBy("activity_id", "person_id", "division_id", "monday")
               .agg(F.sum("checkins").alias("checkins"), F.min("first_ts").alias("first_ts")))
@@ -304,7 +304,7 @@ FROM ({WEEKLY_COMPLIANCE_BY_DIVISION_SQL}) GROUP BY activity_id
 
 def weeks_meeting_target(t: ClubTables, as_of, expected: int = 3, days: int = 90) -> DataFrame:
     """Per person and activity: look-back weeks with check-ins, and how many met the target."""
-    counts = _weekly_counts(t, as_of, days).join(t.people.select("person_id"), "person_id")
+    counts = weekly_counts(t, as_of, days).join(t.people.select("person_id"), "person_id")
     return (counts.groupBy("activity_id", "person_id")
             .agg(F.count("*").alias("weeks_active"),
                  F.count_if(F.col("checkins") >= int(expected)).alias("weeks_met"),
@@ -452,7 +452,7 @@ FROM checkins WHERE status = 'A' GROUP BY ALL
 # --------------------------------------------------------------------------
 # Players without recent check-ins, division and club views.
 
-def _player_pairs(t: ClubTables, visible: bool = True) -> DataFrame:
+def player_pairs(t: ClubTables, visible: bool = True) -> DataFrame:
     """Distinct (person, division, club) of role-1 memberships with status 'A'
     in active divisions; ``visible`` also drops hidden or status-less people."""
     members = t.memberships.filter((F.col("role_id") == PLAYER_ROLE) & (F.col("status") == "A"))
@@ -472,7 +472,7 @@ def inactive_players(t: ClubTables, as_of, days: int = 28) -> DataFrame:
                   .groupBy("person_id")
                   .agg(F.count_if(F.col("ts") >= start).alias("recent"),
                        F.max(F.when(F.col("ts") < start, F.col("ts"))).alias("last_checkin")))
-    return (_player_pairs(t).join(per_person, "person_id", "left")
+    return (player_pairs(t).join(per_person, "person_id", "left")
             .filter(F.coalesce("recent", F.lit(0)) == 0)
             .select("person_id", "division_id", "club_id", "last_checkin"))
 
@@ -500,7 +500,7 @@ WHERE coalesce(s.recent, 0) = 0
 def division_weekly_checkins(t: ClubTables) -> DataFrame:
     """Per division and ISO week: live check-ins of its players, how many
     players trained, and the division's player count."""
-    roster = _player_pairs(t, visible=False).select("division_id", "person_id")
+    roster = player_pairs(t, visible=False).select("division_id", "person_id")
     weekly = (live_checkins(t).groupBy("person_id", iso_week_id("ts").alias("week_id"))
               .agg(F.count("*").alias("n")))
     sizes = roster.groupBy("division_id").agg(F.count("*").alias("roster"))
@@ -534,7 +534,7 @@ def club_compliance_rate(t: ClubTables, activity_id: int, start, end,
     start, end = as_date(start), as_date(end)
     first = start - dt.timedelta(days=start.weekday())
     last = end - dt.timedelta(days=end.weekday())
-    club_players = _player_pairs(t).select("club_id", "person_id").distinct()
+    club_players = player_pairs(t).select("club_id", "person_id").distinct()
     sizes = club_players.groupBy("club_id").agg(F.count("*").alias("players"))
     grid = sizes.withColumn("monday", F.explode(F.sequence(
         date_lit(first), date_lit(last), F.expr("INTERVAL 7 DAYS"))))

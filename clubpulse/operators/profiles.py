@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clubpulse import params as P
 from clubpulse.functions.expressions import (
     PRESENT_MARKS, as_date, day_after, live, midnight_days_before)
-from clubpulse.operators.checkins import _player_pairs
+from clubpulse.operators.checkins import player_pairs
 from clubpulse.sources.tables import ClubTables
 
 
@@ -73,7 +73,7 @@ def club_overview(t: ClubTables, as_of, days: int = 28) -> DataFrame:
                  F.count_if(F.col("status") == "A").alias("active_divisions")))
     members = (t.club_members.select("club_id", "person_id").distinct()
                .groupBy("club_id").agg(F.count("*").alias("members")))
-    players = (_player_pairs(t).select("club_id", "person_id").distinct()
+    players = (player_pairs(t).select("club_id", "person_id").distinct()
                .groupBy("club_id").agg(F.count("*").alias("players")))
     recent = (t.checkins.filter(live() & (F.col("ts") >= midnight_days_before(as_of, days))
                                 & (F.col("ts") < day_after(as_of)))
@@ -117,7 +117,7 @@ def division_age_profile(t: ClubTables, as_of) -> DataFrame:
     before_birthday = ((F.month(b) > as_of.month)
                        | ((F.month(b) == as_of.month) & (F.dayofmonth(b) > as_of.day)))
     age = (F.lit(as_of.year) - F.year(b) - before_birthday.cast("int")).cast("int")
-    pairs = _player_pairs(t).select("division_id", "person_id").distinct()
+    pairs = player_pairs(t).select("division_id", "person_id").distinct()
     return (pairs.join(t.people.select("person_id", "birth_date"), "person_id")
             .groupBy("division_id", age.alias("age"))
             .agg(F.count("*").alias("players")))

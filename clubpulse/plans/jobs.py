@@ -160,9 +160,9 @@ def compliance_documents(t: ClubTables, as_of, expected: int = 3, days: int = 90
     earlier slices.
     """
     as_of = as_date(as_of)
-    counts = checkins._weekly_counts(t, as_of, days)
+    counts = checkins.weekly_counts(t, as_of, days)
     detail = (counts.join(t.people.select("person_id", "name"), "person_id")
-              .withColumn("week_label", checkins._week_label("monday"))
+              .withColumn("week_label", checkins.week_label("monday"))
               .withColumn("expected", F.lit(int(expected)))
               .withColumn("attendance_pct", checkins.percent_text("checkins", expected)))
     order = [F.desc("name"), F.asc("first_ts"), F.asc("person_id"), F.asc("week_label")]
