@@ -47,12 +47,22 @@ def read_written(spark: SparkSession, root: str, name: str, schema=None) -> Data
 # --------------------------------------------------------------------------
 # Loading.
 
+# Columns the curated copy of a table is clustered by: rows are range-
+# partitioned and sorted on it, so each file and row group covers a narrow
+# range and Parquet min/max statistics let time-window and id filters skip
+# most of the table. Rows and schema stay as they are.
+CLUSTER_BY = {"checkins": "ts", "club_events": "ts", "api_requests": "request_id",
+              "event_attendance": "event_id"}
+
+
 def copy_tables(spark: SparkSession, tables_dir: str, out_dir: str, names) -> None:
     """Write the named tables unchanged, with their declared schemas, to ``out_dir``."""
     t = _tables(spark, tables_dir)
     for name in names:
-        write_table(t.table(name).select(
-            *[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields]), out_dir, name)
+        df = t.table(name).select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields])
+        if name in CLUSTER_BY:
+            df = df.repartitionByRange(CLUSTER_BY[name]).sortWithinPartitions(CLUSTER_BY[name])
+        write_table(df, out_dir, name)
 
 
 def load_club_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
