@@ -53,11 +53,13 @@ def event_attendance_report(t: ClubTables, start, end, division_ids=None) -> Dat
     player_roles = t.roles.filter(fold("name") == "jugador").select(
         "role_id", F.col("name").alias("role"))
     people = t.people.filter(visible_person("status")).select("person_id", "name", "nickname")
+    # Both person-keyed joins run back to back on one partitioning; the
+    # (event, division) link test follows.
     candidates = (t.event_attendance.join(events, "event_id")
                   .join(t.memberships.select("person_id", "division_id", "role_id"), "person_id")
-                  .join(links.distinct(), ["event_id", "division_id"], "left_semi")
+                  .join(people, "person_id")
                   .join(player_roles, "role_id")
-                  .join(people, "person_id"))
+                  .join(links.distinct(), ["event_id", "division_id"], "left_semi"))
     order = F.struct("division_id", F.col("mark").isNotNull(), "mark", "role_id")
     best = (candidates.groupBy("event_id", "person_id")
             .agg(F.min_by(F.struct("ts", "division_id", "name", "nickname", "mark", "role"),

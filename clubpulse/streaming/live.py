@@ -4,7 +4,8 @@ No watermark is set: late check-ins must still update their week or hour,
 so aggregation state is kept for every key (use the RocksDB state store on a
 cluster). Each micro-batch's updated aggregates are appended to an update
 log by ``foreachBatch`` (a replayed batch overwrites its own folder), and the
-current result is the latest update per key.
+current result is the latest update per key; every ``compact_every`` batches
+a snapshot of the latest values is written and reads start from it.
 """
 
 from __future__ import annotations
@@ -15,16 +16,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clubpulse.functions.expressions import iso_week_id, live
 from clubpulse.sources.schemas import SCHEMAS
-from clubpulse.streaming.sources import read_batches, read_stream, write_batch
+from clubpulse.streaming.sources import (
+    completed_batches, read_batches, read_stream, write_batch)
 
 WEEKLY_SCHEMA = "person_id BIGINT, activity_id BIGINT, week_id INT, checkins BIGINT, last_ts TIMESTAMP_NTZ"
 HOURLY_SCHEMA = "club_id BIGINT, window_start TIMESTAMP_NTZ, checkins BIGINT, people BIGINT"
 
 
-def _start(df: DataFrame, out_dir: str, once: bool) -> StreamingQuery:
+def _start(df: DataFrame, out_dir: str, once: bool, schema: str, keys: list[str],
+           compact_every: int) -> StreamingQuery:
     updates = f"{out_dir}/updates"
+    spark = df.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > 0 and batch_id % compact_every == 0:
+            # Snapshot the latest value per key of all earlier batches, so
+            # readers start there instead of scanning every update.
+            write_batch(_latest(spark, out_dir, schema, keys, before=batch_id),
+                        f"{out_dir}/snapshots", batch_id)
         write_batch(batch, updates, batch_id)
 
     writer = (df.writeStream.outputMode("update").foreachBatch(sink)
@@ -33,29 +42,44 @@ def _start(df: DataFrame, out_dir: str, once: bool) -> StreamingQuery:
     return writer.start()
 
 
-def _latest(spark: SparkSession, out_dir: str, schema: str, keys: list[str]) -> DataFrame:
-    log = read_batches(spark, f"{out_dir}/updates", schema)
+def _latest(spark: SparkSession, out_dir: str, schema: str, keys: list[str],
+            before: int | None = None) -> DataFrame:
+    """Latest value per key: the newest snapshot plus the updates after it."""
+    snapshots = [k for k in completed_batches(spark, f"{out_dir}/snapshots")
+                 if before is None or k <= before]
+    since = max(snapshots) if snapshots else None
+    log = read_batches(spark, f"{out_dir}/updates", schema, before, since)
+    if since is not None:
+        base = (spark.read.schema(schema).parquet(f"{out_dir}/snapshots/batch={since}")
+                .withColumn("batch", F.lit(since - 1).cast("bigint")))
+        log = base.unionByName(log)
     cols = [c.split()[0] for c in schema.split(", ")]
     values = [c for c in cols if c not in keys]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+WEEKLY_KEYS = ["person_id", "activity_id", "week_id"]
+HOURLY_KEYS = ["club_id", "window_start"]
+
+
 def start_live_weekly_checkin_counts(spark: SparkSession, source_dir: str, out_dir: str,
-                                     once: bool = True, **read_opts) -> StreamingQuery:
+                                     once: bool = True, compact_every: int = 100,
+                                     **read_opts) -> StreamingQuery:
     """Per person, activity and ISO week: live check-ins and the latest time."""
     counts = (read_stream(spark, source_dir, "checkins", **read_opts).filter(live())
               .groupBy("person_id", "activity_id", iso_week_id("ts").alias("week_id"))
               .agg(F.count("*").alias("checkins"), F.max("ts").alias("last_ts")))
-    return _start(counts, out_dir, once)
+    return _start(counts, out_dir, once, WEEKLY_SCHEMA, WEEKLY_KEYS, compact_every)
 
 
 def live_weekly_checkin_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _latest(spark, out_dir, WEEKLY_SCHEMA, ["person_id", "activity_id", "week_id"])
+    return _latest(spark, out_dir, WEEKLY_SCHEMA, WEEKLY_KEYS)
 
 
 def start_live_club_hourly_checkins(spark: SparkSession, source_dir: str, out_dir: str,
-                                    once: bool = True, **read_opts) -> StreamingQuery:
+                                    once: bool = True, compact_every: int = 100,
+                                    **read_opts) -> StreamingQuery:
     """Per club and clock hour: live check-ins and distinct people.
 
     The distinct people of a club-hour are kept as a set in the aggregation
@@ -66,11 +90,11 @@ def start_live_club_hourly_checkins(spark: SparkSession, source_dir: str, out_di
               .agg(F.count("*").alias("checkins"),
                    F.size(F.collect_set("person_id")).cast("long").alias("people"))
               .select("club_id", F.col("w.start").alias("window_start"), "checkins", "people"))
-    return _start(hourly, out_dir, once)
+    return _start(hourly, out_dir, once, HOURLY_SCHEMA, HOURLY_KEYS, compact_every)
 
 
 def live_club_hourly_checkins(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _latest(spark, out_dir, HOURLY_SCHEMA, ["club_id", "window_start"])
+    return _latest(spark, out_dir, HOURLY_SCHEMA, HOURLY_KEYS)
 
 
 def start_request_dedup(spark: SparkSession, source_dir: str, out_dir: str, once: bool = True,

@@ -47,9 +47,12 @@ def test_weekly_counts_survive_restart(spark, odd_dir, scratch):
     os.makedirs(staged), os.makedirs(source)
     paths = _split(spark, odd_dir, "checkins", "checkin_id", 4, staged)
     _arrive(paths, source, "checkins", 0, 2)
-    SL.start_live_weekly_checkin_counts(spark, source, out, max_files_per_trigger=1).awaitTermination()
+    SL.start_live_weekly_checkin_counts(spark, source, out, compact_every=3,
+                                        max_files_per_trigger=1).awaitTermination()
     _arrive(paths, source, "checkins", 2, 4)
-    SL.start_live_weekly_checkin_counts(spark, source, out, max_files_per_trigger=1).awaitTermination()
+    SL.start_live_weekly_checkin_counts(spark, source, out, compact_every=3,
+                                        max_files_per_trigger=1).awaitTermination()
+    assert os.path.isdir(os.path.join(out, "snapshots", "batch=3"))
     problem = compare.diff(SL.live_weekly_checkin_counts(spark, out), odd_dir,
                            SL.LIVE_WEEKLY_CHECKIN_COUNTS_SQL)
     assert problem is None, problem
