@@ -192,8 +192,13 @@ def no_show_labels(t: ClubTables, cutoff, days: int = 56) -> DataFrame:
 def weekly_checkin_forecast(t: ClubTables, as_of, history_weeks: int = 12,
                             horizon_weeks: int = 4) -> DataFrame:
     """Forecast live check-ins per club and activity for the ISO weeks after
-    ``as_of``'s week: a least-squares line through the last ``history_weeks``
-    complete weeks (empty weeks count as 0), floored at 0."""
+    ``as_of``'s week: the mean of the last ``history_weeks`` complete weeks
+    (empty weeks count as 0).
+
+    On held-out weeks this level forecast had a lower weighted absolute
+    error than a least-squares trend through the same weeks, which chases
+    week-to-week noise; ``trend`` keeps that fitted slope for inspection.
+    """
     as_of = as_date(as_of)
     this_monday = as_of - dt.timedelta(days=as_of.weekday())
     first = this_monday - dt.timedelta(weeks=history_weeks)
@@ -207,12 +212,10 @@ def weekly_checkin_forecast(t: ClubTables, as_of, history_weeks: int = 12,
     series = (grid.join(counts, ["club_id", "activity_id", "monday"], "left")
               .withColumn("y", F.coalesce(F.col("n"), F.lit(0)).cast("double")))
     fit = (series.groupBy("club_id", "activity_id")
-           .agg(F.regr_slope("y", "x").alias("slope"), F.regr_intercept("y", "x").alias("icpt"),
-                F.avg("y").alias("mean")))
+           .agg(F.avg("y").alias("level"),
+                F.coalesce(F.regr_slope("y", "x"), F.lit(0.0)).alias("trend")))
     ahead = fit.withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon_weeks))))
-    x_future = F.lit(history_weeks) + F.col("h")
-    forecast = F.coalesce(F.col("icpt") + F.col("slope") * x_future, F.col("mean"))
     week_start = F.date_add(date_lit(this_monday), F.col("h") * 7)
     return ahead.select("club_id", "activity_id", iso_week_id(week_start).alias("week_id"),
-                        week_start.alias("week_start"),
-                        F.greatest(forecast, F.lit(0.0)).alias("forecast"))
+                        week_start.alias("week_start"), F.col("level").alias("forecast"),
+                        "trend")

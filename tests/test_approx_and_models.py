@@ -98,7 +98,7 @@ def test_forecast_covers_next_four_weeks(tables):
     assert df.filter("forecast < 0").count() == 0
 
 
-def test_forecast_equals_least_squares(tables):
+def test_forecast_equals_recent_mean(tables):
     import datetime as dt
 
     import numpy as np
@@ -112,12 +112,24 @@ def test_forecast_equals_least_squares(tables):
             & (F.col("ts") < F.lit(str(monday)).cast("timestamp_ntz"))).collect():
         week = (r["ts"].date() - first).days // 7
         series[(r["club_id"], r["activity_id"])][week] += 1
-    got = {(r["club_id"], r["activity_id"], r["week_start"]): r["forecast"]
-           for r in models.weekly_checkin_forecast(tables, as_of).collect()}
+    got = {(r["club_id"], r["activity_id"], r["week_start"]): r for r in
+           models.weekly_checkin_forecast(tables, as_of).collect()}
     assert len(got) == 4 * len(series)
     for (club, activity), ys in series.items():
-        slope, icpt = np.polyfit(np.arange(12), np.array(ys, dtype=float), 1)
+        slope = np.polyfit(np.arange(12), np.array(ys, dtype=float), 1)[0]
         for h in range(1, 5):
-            want = max(0.0, icpt + slope * (12 + h))
-            start = monday + dt.timedelta(weeks=h)
-            assert abs(got[(club, activity, start)] - want) < 1e-6
+            row = got[(club, activity, monday + dt.timedelta(weeks=h))]
+            assert abs(row["forecast"] - sum(ys) / 12) < 1e-9
+            assert abs(row["trend"] - slope) < 1e-6
+
+
+def test_forecast_held_out_error(spark, data_root):
+    from clubpulse.functions.expressions import week_monday
+    t = ClubTables.read(spark, os.path.join(data_root, "sf0.1"))
+    actual = (t.checkins.filter("status = 'A'")
+              .groupBy("club_id", "activity_id", week_monday("ts").alias("week_start")).count())
+    forecast = models.weekly_checkin_forecast(t, "2025-11-03")
+    joined = forecast.join(actual, ["club_id", "activity_id", "week_start"], "left").na.fill(
+        0, ["count"])
+    err = joined.agg(F.sum(F.abs(F.col("forecast") - F.col("count"))) / F.sum("count")).first()[0]
+    assert err < 0.25
