@@ -132,6 +132,7 @@ def test_event_details_lists(golden):
 
 
 def test_login_lookup(spark):
+    # Made-up login requests; the last body is cut off on purpose.
     t = golden_tables(spark, [
         (1, "/login", {"type": "N", "identifier": "555-01"}),
         (2, "/login", {"type": "N", "identifier": "ARUIZ"}),
