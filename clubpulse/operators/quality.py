@@ -256,3 +256,25 @@ def table_health(t: ClubTables, tables=CLUB_TABLES) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _table_health_sql() -> str:
+    parts = []
+    for name in CLUB_TABLES:
+        missing = []
+        for table, column, parent, key, code_type in REFERENCES:
+            if table != name:
+                continue
+            where = f" WHERE code_type = '{code_type}'" if code_type else ""
+            missing.append(f"({column} IS NOT NULL AND {column} NOT IN "
+                           f"(SELECT {key} FROM {parent}{where}))")
+        dangling = (f"(SELECT count(*) FROM {name} WHERE {' OR '.join(missing)})"
+                    if missing else "0")
+        parts.append(
+            f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS rows, "
+            f"(SELECT count(*) FROM {name}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) "
+            f"AS repeated_rows, CAST({dangling} AS BIGINT) AS dangling_rows")
+    return "\nUNION ALL\n".join(parts)
+
+
+TABLE_HEALTH_SQL = _table_health_sql()

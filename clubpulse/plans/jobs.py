@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clubpulse import params as P
 from clubpulse.functions.expressions import as_date, date_lit
 from clubpulse.operators import changes as C
 from clubpulse.operators import checkins, events, quality
@@ -245,3 +246,45 @@ def nightly_report_refresh(spark: SparkSession, tables_dir: str, out_dir: str,
         counts = written if counts is None else counts.unionByName(written)
     return counts
 
+
+
+def _nightly_sql() -> str:
+    queries = {
+        "weekly_compliance": checkins.WEEKLY_COMPLIANCE_SQL,
+        "compliance_summary": checkins.COMPLIANCE_SUMMARY_SQL,
+        "weekly_checkins": checkins.WEEKLY_CHECKINS_SQL,
+        "checkin_history": checkins.CHECKIN_HISTORY_SQL,
+        "inactive_players": checkins.INACTIVE_PLAYERS_SQL,
+        "event_details": events.EVENT_DETAILS_SQL,
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS report, DATE '{P.REPORT_DATE}' AS as_of, "
+        f"(SELECT count(*) FROM ({sql})) AS rows" for name, sql in queries.items())
+
+
+# Row counts of the standard reports for the default date, as the nightly
+# refresh writes them.
+NIGHTLY_REPORT_REFRESH_SQL = _nightly_sql()
+
+# Compliance documents for the default date, each activity in one part (the
+# detail of every activity is below the part size at the scales tested).
+EXPORT_COMPLIANCE_REPORTS_SQL = f"""
+WITH c AS (
+  SELECT activity_id, person_id, CAST(date_trunc('week', ts) AS DATE) AS monday, count(*) AS checkins,
+         min(ts) AS first_ts
+  FROM checkins WHERE status = 'A' AND ts >= TIMESTAMP '{P.days_before(90)}' GROUP BY ALL
+), d AS (
+  SELECT c.*, p.name,
+         strftime(monday, '%d/%m/%y') || '-' || strftime(monday + INTERVAL 6 DAY, '%d/%m/%y') AS week_label,
+         CAST((checkins * 20000 + 3) // 6 // 100 AS VARCHAR) || '.'
+           || lpad(CAST((checkins * 20000 + 3) // 6 % 100 AS VARCHAR), 2, '0') || '%' AS attendance_pct
+  FROM c JOIN people p ON p.person_id = c.person_id
+)
+SELECT activity_id, 0 AS part, DATE '{P.REPORT_DATE}' AS as_of, 3 AS expected, 90 AS days,
+       count(DISTINCT person_id) AS total_people, CAST(sum(checkins) AS BIGINT) AS total_checkins,
+       count(DISTINCT week_label) AS total_weeks,
+       list({{'person_id': person_id, 'name': name, 'week_label': week_label, 'checkins': checkins,
+              'expected': 3, 'attendance_pct': attendance_pct}}
+            ORDER BY name DESC, first_ts, person_id, week_label) AS detail
+FROM d GROUP BY activity_id
+"""
