@@ -50,10 +50,9 @@ def read_written(spark: SparkSession, root: str, name: str, schema=None) -> Data
 
 # Columns the curated copy of a table is clustered by: rows are range-
 # partitioned and sorted on it, so each file and row group covers a narrow
-# range and Parquet min/max statistics let time-window and id filters skip
-# most of the table. Rows and schema stay as they are.
-CLUSTER_BY = {"checkins": "ts", "club_events": "ts", "api_requests": "request_id",
-              "event_attendance": "event_id"}
+# time range and Parquet min/max statistics let look-back and date-range
+# filters skip most of the table. Rows and schema stay as they are.
+CLUSTER_BY = {"checkins": "ts", "club_events": "ts"}
 
 
 def copy_tables(spark: SparkSession, tables_dir: str, out_dir: str, names) -> None:
