@@ -112,6 +112,11 @@ def start_change_stream(spark: SparkSession, feed: ChangeFeed, base: ClubTables,
                 .filter(F.col("route") == feed.route)
                 .dropDuplicates(["request_id"]))
     outcome_cols = [c.split()[0] for c in feed.outcome_schema.split(", ")]
+    id_col = feed.keys[0]
+    # Highest id of the base table, read once; later ids come from the
+    # appended rows, so no micro-batch rescans the whole table for it.
+    base_max = (base.table(feed.table).agg(F.max(id_col)).first()[0] or 0
+                if feed.insert_schema else None)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -119,7 +124,16 @@ def start_change_stream(spark: SparkSession, feed: ChangeFeed, base: ClubTables,
             if batch_id > 0 and batch_id % compact_every == 0:
                 compact(spark, feed, base, out_dir, batch_id)
             table = current_table(spark, feed, base, out_dir, before=batch_id)
-            result = feed.apply(base.with_table(feed.table, table), batch)
+            tables = base.with_table(feed.table, table)
+            if feed.insert_schema:
+                appended = read_batches(spark, f"{out_dir}/inserted", feed.insert_schema,
+                                        before=batch_id)
+                id_base = F.greatest(F.lit(base_max).cast("long"),
+                                     F.coalesce(appended.agg(F.max(id_col)).scalar(),
+                                                F.lit(0).cast("long")))
+                result = feed.apply(tables, batch, id_base=id_base)
+            else:
+                result = feed.apply(tables, batch)
             outcome_rows = result.outcomes
             if "status_after" in outcome_cols:
                 outcome_rows = outcome_rows.withColumn("status_after",
