@@ -33,7 +33,7 @@ def _fit_predict(train: DataFrame, score: DataFrame, features: list[str],
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="raw", handleInvalid="keep"),
         StandardScaler(inputCol="raw", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.01),
     ])
     model = pipeline.fit(train)
     return (model.transform(score)
