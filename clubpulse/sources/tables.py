@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clubpulse.sources.schemas import SCHEMAS, TABLE_NAMES
+from clubpulse.sources.schemas import SCHEMAS
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -39,10 +39,10 @@ class ClubTables:
         return cls(spark, frames=frames)
 
     def with_table(self, name: str, df: DataFrame) -> "ClubTables":
-        """A copy where one table is replaced, e.g. by the output of a change job."""
-        frames = {n: self.table(n) for n in TABLE_NAMES if n in self._frames or self.tables_dir}
-        frames[name] = df
-        return ClubTables(self.spark, frames=frames)
+        """A copy where one table is replaced, e.g. by the output of a change
+        job; the other tables are still read lazily from the same place."""
+        return ClubTables(self.spark, frames={**self._frames, name: df},
+                          tables_dir=self.tables_dir)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
