@@ -133,3 +133,27 @@ def test_forecast_held_out_error(spark, data_root):
         0, ["count"])
     err = joined.agg(F.sum(F.abs(F.col("forecast") - F.col("count"))) / F.sum("count")).first()[0]
     assert err < 0.25
+
+
+@pytest.mark.parametrize("name,columns", [
+    ("approx_distinct_members", "club_id:bigint,week_id:int,checkins:bigint,approx_people:double"),
+    ("checkin_time_quantiles",
+     "club_id:bigint,activity_id:bigint,n:bigint,p50_minute:double,p90_minute:double"),
+    ("approx_top_people", "club_id:bigint,person_id:bigint,approx_checkins:double"),
+    ("weekly_checkin_forecast",
+     "club_id:bigint,activity_id:bigint,week_id:int,week_start:date,forecast:double,trend:double"),
+])
+def test_output_columns(spark, small_dir, name, columns):
+    from clubpulse.plans import reports
+    schema = getattr(reports, name)(spark, small_dir).schema
+    assert ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in schema.fields) == columns
+
+
+def test_model_output_columns(spark, small_dir):
+    t = ClubTables.read(spark, small_dir)
+    churn = models.churn_risk(t, "2025-12-01").schema
+    assert [(f.name, f.dataType.simpleString()) for f in churn.fields] == [
+        ("person_id", "bigint"), ("activity_id", "bigint"), ("risk", "double")]
+    no_show = models.no_show_prediction(t, "2025-11-01").schema
+    assert [(f.name, f.dataType.simpleString()) for f in no_show.fields] == [
+        ("event_id", "bigint"), ("person_id", "bigint"), ("p_present", "double")]
