@@ -6,7 +6,8 @@ time slot (slot length = the window) holding the slot's earliest and latest
 time. Two people can only be within the window in the same or adjacent
 slots, and for adjacent slots the closest pair of times is the later slot's
 earliest against the earlier slot's latest, so an equi-join on the slot key
-is exact and never compares check-ins hours apart.
+is exact and never compares check-ins hours apart. People with fewer
+training days than the threshold are dropped first, which is also exact.
 """
 
 from __future__ import annotations
@@ -26,6 +27,13 @@ def training_partners(t: ClubTables, window_minutes: int = 30, min_days: int = 5
                      F.floor(minute_of_day / w).alias("slot"), "ts")
              .groupBy("person_id", "club_id", "activity_id", "day", "slot")
              .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+    # Someone with fewer training days at a club and activity than min_days
+    # cannot share min_days days with anyone there, so they leave before the
+    # pairwise join.
+    regulars = (slots.select("person_id", "club_id", "activity_id", "day").distinct()
+                .groupBy("person_id", "club_id", "activity_id").agg(F.count("*").alias("days"))
+                .filter(F.col("days") >= int(min_days)).drop("days"))
+    slots = slots.join(regulars, ["person_id", "club_id", "activity_id"], "left_semi")
     a = slots.select(F.col("person_id").alias("person_a"), "club_id", "activity_id", "day",
                      "slot", F.col("first_ts").alias("a_first"), F.col("last_ts").alias("a_last"))
     b = (slots.withColumn("offset", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
