@@ -1,6 +1,8 @@
 """Run one standard report or job from the command line.
 
     python -m clubpulse weekly_compliance --tables /data/club --out /data/reports
+    python -m clubpulse nightly_report_refresh --tables /data/club --out /data/reports \
+        --as-of 2026-02-10
     python -m clubpulse --list
 
 The report is computed with its default parameters (``clubpulse.params``)
@@ -16,6 +18,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
+from clubpulse.params import AS_OF_SETTING
 from clubpulse.plans import reports, runs
 from clubpulse.session import configure
 
@@ -35,6 +38,7 @@ def main(argv=None) -> None:
     parser.add_argument("name", nargs="?", help="report or job to run")
     parser.add_argument("--tables", help="folder holding <table>.parquet for each club table")
     parser.add_argument("--out", help="folder to write the result to")
+    parser.add_argument("--as-of", help="report date yyyy-MM-dd (default: the library's)")
     parser.add_argument("--list", action="store_true", help="list the reports and jobs")
     args = parser.parse_args(argv)
     jobs = available()
@@ -46,6 +50,8 @@ def main(argv=None) -> None:
     if not args.tables or not args.out:
         parser.error("--tables and --out are required")
     spark = configure(SparkSession.builder.appName(f"clubpulse-{args.name}").getOrCreate())
+    if args.as_of:
+        spark.conf.set(AS_OF_SETTING, args.as_of)
     result = jobs[args.name](spark, args.tables)
     result.write.mode("overwrite").parquet(f"{args.out.rstrip('/')}/{args.name}")
 

@@ -18,6 +18,18 @@ CHURN_CUTOFF = dt.date(2025, 12, 1)
 NO_SHOW_CUTOFF = dt.date(2025, 11, 1)
 
 
+# Session setting that overrides the report date of the standard runs
+# (``yyyy-MM-dd``), e.g. today's date for a nightly job.
+AS_OF_SETTING = "clubpulse.asOf"
+
+
+def report_date(spark) -> dt.date:
+    """The report date for the standard runs: the session setting when
+    present, else ``REPORT_DATE``."""
+    value = spark.conf.get(AS_OF_SETTING, None)
+    return dt.date.fromisoformat(value) if value else REPORT_DATE
+
+
 def days_before(days: int, as_of: dt.date = REPORT_DATE) -> str:
     """Midnight ``days`` before ``as_of`` as SQL timestamp text."""
     return (as_of - dt.timedelta(days=days)).isoformat() + " 00:00:00"

@@ -1,8 +1,9 @@
 """The standard reports, each a function of ``(spark, tables_dir)``.
 
 Every function reads the club tables of ``tables_dir`` and runs one operator
-over all keys with the default parameters of ``clubpulse.params``; call the
-operator in ``clubpulse.operators`` directly for other parameters.
+over all keys with the default parameters of ``clubpulse.params`` (the report
+date can be set per session with ``clubpulse.asOf``); call the operator in
+``clubpulse.operators`` directly for other parameters.
 """
 
 from __future__ import annotations
@@ -49,33 +50,33 @@ def division_roster(spark, tables_dir) -> DataFrame:
 
 # Check-in reports.
 def player_activity(spark, tables_dir) -> DataFrame:
-    return checkins.player_activity(tables(spark, tables_dir), P.ACTIVITY_ID, P.REPORT_DATE)
+    return checkins.player_activity(tables(spark, tables_dir), P.ACTIVITY_ID, P.report_date(spark))
 
 
 def player_search(spark, tables_dir) -> DataFrame:
-    return checkins.player_search(tables(spark, tables_dir), P.ACTIVITY_ID, P.REPORT_DATE,
+    return checkins.player_search(tables(spark, tables_dir), P.ACTIVITY_ID, P.report_date(spark),
                                   P.SEARCH_TEXT)
 
 
 def weekly_checkins(spark, tables_dir) -> DataFrame:
-    return checkins.weekly_checkins(tables(spark, tables_dir), P.REPORT_DATE)
+    return checkins.weekly_checkins(tables(spark, tables_dir), P.report_date(spark))
 
 
 def weekly_checkins_total(spark, tables_dir) -> DataFrame:
-    return checkins.weekly_checkins_total(tables(spark, tables_dir), P.REPORT_DATE)
+    return checkins.weekly_checkins_total(tables(spark, tables_dir), P.report_date(spark))
 
 
 def checkin_history(spark, tables_dir) -> DataFrame:
-    return checkins.checkin_history(tables(spark, tables_dir), P.REPORT_DATE)
+    return checkins.checkin_history(tables(spark, tables_dir), P.report_date(spark))
 
 
 def weekly_compliance(spark, tables_dir) -> DataFrame:
-    return checkins.weekly_compliance(tables(spark, tables_dir), P.REPORT_DATE,
+    return checkins.weekly_compliance(tables(spark, tables_dir), P.report_date(spark),
                                       P.EXPECTED_PER_WEEK)
 
 
 def weekly_compliance_by_division(spark, tables_dir) -> DataFrame:
-    return checkins.weekly_compliance_by_division(tables(spark, tables_dir), P.REPORT_DATE,
+    return checkins.weekly_compliance_by_division(tables(spark, tables_dir), P.report_date(spark),
                                                   P.EXPECTED_PER_WEEK)
 
 
@@ -88,17 +89,17 @@ def compliance_summary_by_division(spark, tables_dir) -> DataFrame:
 
 
 def weeks_meeting_target(spark, tables_dir) -> DataFrame:
-    return checkins.weeks_meeting_target(tables(spark, tables_dir), P.REPORT_DATE,
+    return checkins.weeks_meeting_target(tables(spark, tables_dir), P.report_date(spark),
                                          P.EXPECTED_PER_WEEK)
 
 
 def compliance_streaks(spark, tables_dir) -> DataFrame:
-    return checkins.compliance_streaks(tables(spark, tables_dir), P.REPORT_DATE,
+    return checkins.compliance_streaks(tables(spark, tables_dir), P.report_date(spark),
                                        P.EXPECTED_PER_WEEK)
 
 
 def inactive_players(spark, tables_dir) -> DataFrame:
-    return checkins.inactive_players(tables(spark, tables_dir), P.REPORT_DATE)
+    return checkins.inactive_players(tables(spark, tables_dir), P.report_date(spark))
 
 
 def division_weekly_checkins(spark, tables_dir) -> DataFrame:
@@ -116,7 +117,7 @@ def person_activity_tenure(spark, tables_dir) -> DataFrame:
 
 
 def checkin_gaps(spark, tables_dir) -> DataFrame:
-    return checkins.checkin_gaps(tables(spark, tables_dir), P.REPORT_DATE)
+    return checkins.checkin_gaps(tables(spark, tables_dir), P.report_date(spark))
 
 
 def club_activity_weekly(spark, tables_dir) -> DataFrame:
@@ -138,7 +139,7 @@ def retention_cohorts(spark, tables_dir) -> DataFrame:
 
 
 def top_activities_per_club(spark, tables_dir) -> DataFrame:
-    return checkins.top_activities_per_club(tables(spark, tables_dir), P.REPORT_DATE)
+    return checkins.top_activities_per_club(tables(spark, tables_dir), P.report_date(spark))
 
 
 # Event reports.
@@ -175,7 +176,7 @@ def attendance_dedup(spark, tables_dir) -> DataFrame:
 
 
 def roster_gaps(spark, tables_dir) -> DataFrame:
-    return events.roster_gaps(tables(spark, tables_dir), P.REPORT_DATE)
+    return events.roster_gaps(tables(spark, tables_dir), P.report_date(spark))
 
 
 def stray_attendance(spark, tables_dir) -> DataFrame:
@@ -201,11 +202,11 @@ def person_overview(spark, tables_dir) -> DataFrame:
 
 
 def club_overview(spark, tables_dir) -> DataFrame:
-    return profiles.club_overview(tables(spark, tables_dir), P.REPORT_DATE)
+    return profiles.club_overview(tables(spark, tables_dir), P.report_date(spark))
 
 
 def division_age_profile(spark, tables_dir) -> DataFrame:
-    return profiles.division_age_profile(tables(spark, tables_dir), P.REPORT_DATE)
+    return profiles.division_age_profile(tables(spark, tables_dir), P.report_date(spark))
 
 
 # Data quality.
@@ -218,7 +219,7 @@ def late_checkins(spark, tables_dir) -> DataFrame:
 
 
 def implausible_checkin_times(spark, tables_dir) -> DataFrame:
-    return quality.implausible_checkin_times(tables(spark, tables_dir), P.REPORT_DATE)
+    return quality.implausible_checkin_times(tables(spark, tables_dir), P.report_date(spark))
 
 
 def orphan_checkins(spark, tables_dir) -> DataFrame:
@@ -265,7 +266,7 @@ def checkin_time_quantiles(spark, tables_dir) -> DataFrame:
 
 
 def approx_top_people(spark, tables_dir) -> DataFrame:
-    return approx.approx_top_people(tables(spark, tables_dir), P.REPORT_DATE)
+    return approx.approx_top_people(tables(spark, tables_dir), P.report_date(spark))
 
 
 def training_partners(spark, tables_dir) -> DataFrame:
@@ -282,7 +283,7 @@ def no_show_prediction(spark, tables_dir) -> DataFrame:
 
 
 def weekly_checkin_forecast(spark, tables_dir) -> DataFrame:
-    return models.weekly_checkin_forecast(tables(spark, tables_dir), P.REPORT_DATE)
+    return models.weekly_checkin_forecast(tables(spark, tables_dir), P.report_date(spark))
 
 
 def event_presence_by_kind(spark, tables_dir) -> DataFrame:

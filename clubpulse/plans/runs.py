@@ -45,7 +45,7 @@ def backfill_event_rosters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill a curated copy of the tables (the raw folder stays read-only)."""
     curated = scratch_path(spark, "curated")
     jobs.copy_tables(spark, tables_dir, curated, jobs.ROSTER_TABLES)
-    return jobs.backfill_event_rosters(spark, curated, P.REPORT_DATE)
+    return jobs.backfill_event_rosters(spark, curated, P.report_date(spark))
 
 
 def attendance_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,12 +54,12 @@ def attendance_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_compliance_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.export_compliance_reports(spark, tables_dir, scratch_path(spark, "exports"),
-                                          P.REPORT_DATE)
+                                          P.report_date(spark))
 
 
 def nightly_report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.nightly_report_refresh(spark, tables_dir, scratch_path(spark, "nightly"),
-                                       P.REPORT_DATE)
+                                       P.report_date(spark))
 
 
 # Streams, run until the files present now are consumed.
