@@ -61,7 +61,7 @@ SELECT checkin_id, previous_id, person_id, activity_id, club_id, gap_seconds FRO
 """
 
 
-def late_checkins(t: ClubTables, lag_hours: int = 24) -> DataFrame:
+def late_checkins(t: ClubTables, lag_hours: int = 24, slice_size: int = ID_SLICE) -> DataFrame:
     """Check-ins whose time lies more than ``lag_hours`` before the greatest
     time among all check-ins with a lower id (any status).
 
@@ -69,7 +69,7 @@ def late_checkins(t: ClubTables, lag_hours: int = 24) -> DataFrame:
     slice, then a prefix over the slices' maxima.
     """
     rows = t.checkins.select("checkin_id", "ts").withColumn(
-        "slice", F.floor(F.col("checkin_id") / ID_SLICE))
+        "slice", F.floor(F.col("checkin_id") / int(slice_size)))
     slice_max = rows.groupBy("slice").agg(F.max("ts").alias("slice_max"))
     before = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     prefix = slice_max.select("slice", F.max("slice_max").over(before).alias("earlier_max"))
