@@ -29,3 +29,11 @@ def test_request_log_summary_with_small_slices(spark, odd_dir):
     problem = compare.diff(requests.request_log_summary(t.api_requests, slice_size=53),
                            odd_dir, requests.REQUEST_LOG_SUMMARY_SQL)
     assert problem is None, problem
+
+
+def test_double_taps_with_long_window(spark, odd_dir):
+    t = ClubTables.read(spark, odd_dir)
+    sql = quality.DUPLICATE_CHECKINS_SQL.replace("gap_seconds <= 60", "gap_seconds <= 7200")
+    assert sql != quality.DUPLICATE_CHECKINS_SQL
+    problem = compare.diff(quality.duplicate_checkins(t, window_seconds=7200), odd_dir, sql)
+    assert problem is None, problem
