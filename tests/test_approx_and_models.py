@@ -157,3 +157,14 @@ def test_model_output_columns(spark, small_dir):
     no_show = models.no_show_prediction(t, "2025-11-01").schema
     assert [(f.name, f.dataType.simpleString()) for f in no_show.fields] == [
         ("event_id", "bigint"), ("person_id", "bigint"), ("p_present", "double")]
+
+
+def test_weekly_sketches_merge_into_club_totals(tables):
+    sketches = approx.weekly_people_sketches(tables)
+    merged = {r[0]: r[1] for r in sketches.groupBy("club_id").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("people_sketch"))).collect()}
+    exact = {r[0]: r[1] for r in tables.checkins.filter("status = 'A'").groupBy("club_id")
+             .agg(F.count_distinct("person_id")).collect()}
+    assert set(merged) == set(exact)
+    for club, n in exact.items():
+        assert abs(merged[club] - n) <= max(0.05 * n, 0 if n < 100 else 1)
