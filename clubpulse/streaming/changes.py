@@ -60,13 +60,13 @@ def _update_schema(feed: ChangeFeed) -> str:
 
 
 def current_table(spark: SparkSession, feed: ChangeFeed, base: ClubTables, out_dir: str,
-                  before: int | None = None) -> DataFrame:
+                  before: int | None = None, rebuild: bool = False) -> DataFrame:
     """The maintained table: the newest snapshot (or the base table) plus
     rows appended since, with the value of the latest accepted update
     (highest seq) per key."""
     columns = base.table(feed.table).columns
     snapshots = [k for k in completed_batches(spark, f"{out_dir}/snapshots")
-                 if before is None or k <= before]
+                 if before is None or k < before or (k == before and not rebuild)]
     since = max(snapshots) if snapshots else None
     if since is None:
         table = base.table(feed.table)
@@ -99,8 +99,9 @@ def outcomes(spark: SparkSession, feed: ChangeFeed, base: ClubTables, out_dir: s
 
 def compact(spark: SparkSession, feed: ChangeFeed, base: ClubTables, out_dir: str,
             batch_id: int) -> None:
-    """Snapshot the table as left by all batches before ``batch_id``."""
-    table = current_table(spark, feed, base, out_dir, before=batch_id)
+    """Snapshot the table as left by all batches before ``batch_id``; a
+    replay rebuilds it from older snapshots, never from the one it replaces."""
+    table = current_table(spark, feed, base, out_dir, before=batch_id, rebuild=True)
     write_batch(table, f"{out_dir}/snapshots", batch_id)
 
 

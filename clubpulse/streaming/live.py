@@ -32,7 +32,7 @@ def _start(df: DataFrame, out_dir: str, once: bool, schema: str, keys: list[str]
         if batch_id > 0 and batch_id % compact_every == 0:
             # Snapshot the latest value per key of all earlier batches, so
             # readers start there instead of scanning every update.
-            write_batch(_latest(spark, out_dir, schema, keys, before=batch_id),
+            write_batch(_latest(spark, out_dir, schema, keys, before=batch_id, rebuild=True),
                         f"{out_dir}/snapshots", batch_id)
         write_batch(batch, updates, batch_id)
 
@@ -43,10 +43,13 @@ def _start(df: DataFrame, out_dir: str, once: bool, schema: str, keys: list[str]
 
 
 def _latest(spark: SparkSession, out_dir: str, schema: str, keys: list[str],
-            before: int | None = None) -> DataFrame:
-    """Latest value per key: the newest snapshot plus the updates after it."""
+            before: int | None = None, rebuild: bool = False) -> DataFrame:
+    """Latest value per key: the newest snapshot plus the updates after it.
+
+    ``rebuild`` ignores a snapshot taken at ``before`` itself, so a replayed
+    compaction never reads the folder it is about to overwrite."""
     snapshots = [k for k in completed_batches(spark, f"{out_dir}/snapshots")
-                 if before is None or k <= before]
+                 if before is None or k < before or (k == before and not rebuild)]
     since = max(snapshots) if snapshots else None
     log = read_batches(spark, f"{out_dir}/updates", schema, before, since)
     if since is not None:

@@ -99,5 +99,9 @@ def test_change_stream_equals_batch_job(spark, odd_dir, scratch, feed, batch_fn)
         spark, feed, base, out).columns).collect())
     assert got == want
     current = SC.current_table(spark, feed, base, out)
-    assert Counter(map(compare.norm, map(tuple, current.collect()))) == Counter(
-        map(compare.norm, map(tuple, batch.table.collect())))
+    want = Counter(map(compare.norm, map(tuple, batch.table.collect())))
+    assert Counter(map(compare.norm, map(tuple, current.collect()))) == want
+    # A replayed micro-batch compacts again over its own existing snapshot.
+    SC.compact(spark, feed, base, out, 2)
+    again = SC.current_table(spark, feed, base, out)
+    assert Counter(map(compare.norm, map(tuple, again.collect()))) == want
