@@ -30,10 +30,7 @@ def _start(df: DataFrame, out_dir: str, once: bool, schema: str, keys: list[str]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if batch_id > 0 and batch_id % compact_every == 0:
-            # Snapshot the latest value per key of all earlier batches, so
-            # readers start there instead of scanning every update.
-            write_batch(_latest(spark, out_dir, schema, keys, before=batch_id, rebuild=True),
-                        f"{out_dir}/snapshots", batch_id)
+            compact_updates(spark, out_dir, schema, keys, batch_id)
         write_batch(batch, updates, batch_id)
 
     writer = (df.writeStream.outputMode("update").foreachBatch(sink)
@@ -42,6 +39,14 @@ def _start(df: DataFrame, out_dir: str, once: bool, schema: str, keys: list[str]
     return writer.start()
 
 
+def compact_updates(spark: SparkSession, out_dir: str, schema: str, keys: list[str],
+                    batch_id: int) -> None:
+    """Snapshot the latest value per key of all batches before ``batch_id``,
+    so readers start there instead of scanning every update."""
+    write_batch(_latest(spark, out_dir, schema, keys, before=batch_id, rebuild=True),
+                f"{out_dir}/snapshots", batch_id)
+
+
 def _latest(spark: SparkSession, out_dir: str, schema: str, keys: list[str],
             before: int | None = None, rebuild: bool = False) -> DataFrame:
     """Latest value per key: the newest snapshot plus the updates after it.

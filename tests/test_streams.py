@@ -56,6 +56,11 @@ def test_weekly_counts_survive_restart(spark, odd_dir, scratch):
     problem = compare.diff(SL.live_weekly_checkin_counts(spark, out), odd_dir,
                            SL.LIVE_WEEKLY_CHECKIN_COUNTS_SQL)
     assert problem is None, problem
+    # A replayed micro-batch compacts again over its own existing snapshot.
+    SL.compact_updates(spark, out, SL.WEEKLY_SCHEMA, SL.WEEKLY_KEYS, 3)
+    problem = compare.diff(SL.live_weekly_checkin_counts(spark, out), odd_dir,
+                           SL.LIVE_WEEKLY_CHECKIN_COUNTS_SQL)
+    assert problem is None, problem
     hourly = os.path.join(scratch, "hourly")
     SL.start_live_club_hourly_checkins(spark, source, hourly).awaitTermination()
     problem = compare.diff(SL.live_club_hourly_checkins(spark, hourly), odd_dir,
