@@ -112,10 +112,12 @@ def week_monday(ts: Column | str) -> Column:
 
 
 def month_start(ts: Column | str) -> Column:
+    """First day of the calendar month of ``ts``."""
     return F.trunc(F.to_date(col(ts)), "month")
 
 
 def live(status: Column | str = "status") -> Column:
+    """True for live check-ins (status exactly 'A')."""
     return col(status) == F.lit(LIVE)
 
 
@@ -135,6 +137,7 @@ def percent_text(count: Column | str, expected: int) -> Column:
 
 
 def mark_label(mark: Column | str = "mark") -> Column:
+    """Readable label of an attendance mark; anything unknown is 'Desconocido'."""
     m = col(mark)
     expr = None
     for code, label in MARK_LABELS:
@@ -143,6 +146,7 @@ def mark_label(mark: Column | str = "mark") -> Column:
 
 
 def role_priority(role_id: Column | str = "role_id") -> Column:
+    """Sort key of a role in a roster: 2, 3, 4, 5, then players (1), then others."""
     r = col(role_id)
     expr = None
     for rank, role in enumerate(ROLE_ORDER):

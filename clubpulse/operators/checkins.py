@@ -42,6 +42,7 @@ def live_checkins(t: ClubTables, start=None, end_exclusive=None, activity_id=Non
 
 
 def week_label(monday: str = "monday"):
+    """The week's Monday and Sunday as 'dd/MM/yy-dd/MM/yy'."""
     return F.concat(F.date_format(monday, "dd/MM/yy"), F.lit("-"),
                     F.date_format(F.date_add(monday, 6), "dd/MM/yy"))
 
@@ -82,6 +83,7 @@ def player_activity(t: ClubTables, activity_id: int, as_of, club_id=None, discip
 
 def player_search(t: ClubTables, activity_id: int, as_of, search: str, club_id=None,
                   discipline_id=None, division_ids=None) -> DataFrame:
+    """Player activity narrowed by a case- and accent-blind search over names and nicknames."""
     return player_activity(t, activity_id, as_of, club_id, discipline_id, division_ids, search)
 
 
@@ -196,6 +198,8 @@ FROM checkins WHERE status = 'A' AND ts >= TIMESTAMP '{P.days_before(30)}'
 # Weekly compliance.
 
 def weekly_counts(t: ClubTables, as_of, days: int, activity_id=None) -> DataFrame:
+    """Live check-ins per activity, person and ISO week (by Monday) in the look-back, with the
+    week's earliest time."""
     return (live_checkins(t, midnight_days_before(as_of, days), None, activity_id)
             .groupBy("activity_id", "person_id", week_monday("ts").alias("monday"))
             .agg(F.count("*").alias("checkins"), F.min("ts").alias("first_ts")))

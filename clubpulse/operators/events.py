@@ -351,6 +351,7 @@ def _eligible_invitations(t: ClubTables, events: DataFrame) -> DataFrame:
 
 
 def coming_events(t: ClubTables, as_of) -> DataFrame:
+    """Active events (status 'A') dated on or after midnight of ``as_of``."""
     return t.club_events.filter((F.col("status") == "A")
                                 & (F.col("ts") >= ts_lit(as_date(as_of))))
 

@@ -20,6 +20,8 @@ from clubpulse.sources.tables import ClubTables
 
 
 def training_partners(t: ClubTables, window_minutes: int = 30, min_days: int = 5) -> DataFrame:
+    """Pairs of people with live check-ins at the same club and activity at most ``window_minutes``
+    apart on at least ``min_days`` distinct days."""
     w = int(window_minutes)
     minute_of_day = F.hour("ts") * 60 + F.minute("ts")
     slots = (t.checkins.filter(live())

@@ -104,11 +104,15 @@ def checkin_change_job(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
 
 
 def attendance_mark_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Apply logged attendance marks; write the new attendance table, the rejected requests and the
+    outcomes."""
     t = _tables(spark, tables_dir)
     return _write_change(spark, C.apply_attendance_marks(t), out_dir, "event_attendance")
 
 
 def event_status_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Apply logged event-status requests; write the new event table, the rejected requests and the
+    outcomes."""
     t = _tables(spark, tables_dir)
     return _write_change(spark, C.apply_event_status(t), out_dir, "club_events")
 

@@ -82,6 +82,7 @@ def start_live_weekly_checkin_counts(spark: SparkSession, source_dir: str, out_d
 
 
 def live_weekly_checkin_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current weekly counts maintained by the stream writing to ``out_dir``."""
     return _latest(spark, out_dir, WEEKLY_SCHEMA, WEEKLY_KEYS)
 
 
@@ -102,6 +103,7 @@ def start_live_club_hourly_checkins(spark: SparkSession, source_dir: str, out_di
 
 
 def live_club_hourly_checkins(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current hourly counts maintained by the stream writing to ``out_dir``."""
     return _latest(spark, out_dir, HOURLY_SCHEMA, HOURLY_KEYS)
 
 
@@ -119,6 +121,7 @@ def start_request_dedup(spark: SparkSession, source_dir: str, out_dir: str, once
 
 
 def clean_request_log(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The de-duplicated request log appended by the stream writing to ``out_dir``."""
     return spark.read.schema(SCHEMAS["api_requests"]).parquet(f"{out_dir}/clean")
 
 
