@@ -39,8 +39,9 @@ def raw_texts(column: pa.Array) -> list[bytes]:
 
 
 def append_columns(df: DataFrame, column: str, added: str,
-                   compute: Callable[[pa.Array], list]) -> DataFrame:
-    """Append the columns that ``compute`` makes from one text column.
+                   compute: Callable[..., list], *others: str) -> DataFrame:
+    """Append the columns that ``compute`` makes from a text column and, if
+    named, ``others``.
 
     ``added`` is their DDL schema and ``compute`` returns one list or array
     per added column. Input columns whose names clash with an added one are
@@ -50,7 +51,6 @@ def append_columns(df: DataFrame, column: str, added: str,
     names = {f.name.lower() for f in new}
     kept = [f for f in df.schema if f.name.lower() not in names]
     columns = [f.name for f in kept]
-    source = column if column in columns else df.select(column).columns[0]
     schema = StructType(kept + list(new))
 
     def run(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,10 +58,10 @@ def append_columns(df: DataFrame, column: str, added: str,
         types = [to_arrow_type(f.dataType) for f in new]
         for batch in stream:
             for part in slices(batch, "__text"):
-                made = compute(part.column("__text"))
+                made = compute(part.column("__text"), *map(part.column, others))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(c) for c in columns]
                     + [pa.array(v, t) for v, t in zip(made, types, strict=True)],
                     names=columns + [f.name for f in new])
 
-    return df.select(*columns, df[source].cast("string").alias("__text")).mapInArrow(run, schema)
+    return df.select(*columns, df[column].cast("string").alias("__text")).mapInArrow(run, schema)
