@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 # Python works on at most this much text at a time, so that a run of long
 # documents needs no more memory than many short ones.
@@ -52,16 +53,31 @@ def append_columns(df: DataFrame, column: str, added: str,
     kept = [f for f in df.schema if f.name.lower() not in names]
     columns = [f.name for f in kept]
     schema = StructType(kept + list(new))
+    # The text travels once, unless its own column is to be replaced.
+    sent = column if column in columns and df.schema[column].dataType == StringType() else "__text"
 
     def run(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_type
         types = [to_arrow_type(f.dataType) for f in new]
         for batch in stream:
-            for part in slices(batch, "__text"):
-                made = compute(part.column("__text"), *map(part.column, others))
+            for part in slices(batch, sent):
+                made = compute(part.column(sent), *map(part.column, others))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(c) for c in columns]
                     + [pa.array(v, t) for v, t in zip(made, types, strict=True)],
                     names=columns + [f.name for f in new])
 
-    return df.select(*columns, df[column].cast("string").alias("__text")).mapInArrow(run, schema)
+    extra = [df[column].cast("string").alias(sent)] if sent == "__text" else []
+    return df.select(*columns, *extra).mapInArrow(run, schema)
+
+
+def set_apart(df: DataFrame, text: str, *keys: str) -> DataFrame:
+    """All columns but the text packed into ``__row``, beside the text and
+    copies of ``keys``: added columns then clash with none of the input's."""
+    rest = [F.col(c) for c in df.columns if c != text]
+    return df.select(F.struct(F.lit(0).alias("__none"), *rest).alias("__row"), text, *keys)
+
+
+def put_back(df: DataFrame, like: DataFrame, text: str) -> DataFrame:
+    """The columns of ``like`` again, from what :func:`set_apart` made."""
+    return df.select(*[F.col(text) if c == text else F.col("__row")[c].alias(c) for c in like.columns])

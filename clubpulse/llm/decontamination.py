@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clubpulse.llm.batches import append_columns, raw_texts
+from clubpulse.llm.batches import append_columns, put_back, raw_texts, set_apart
 
 WINDOW_WORDS = 10
 
@@ -215,14 +215,12 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WI
                          text: str = "text") -> DataFrame:
     """Cut the found passages out of the documents, with the signs and spaces
     before each removed word. All rows and columns stay."""
-    found = find_contamination(docs.select(F.struct(*docs.columns).alias("__row"), F.col(text).alias("text")),
-                               benchmark, window)
-    units = F.regexp_extract_all("text", F.lit(f"[{OTHER_CHARACTERS}]*[^{OTHER_CHARACTERS}]+|[{OTHER_CHARACTERS}]+"),
+    found = find_contamination(set_apart(docs, text), benchmark, window, text)
+    units = F.regexp_extract_all(text, F.lit(f"[{OTHER_CHARACTERS}]*[^{OTHER_CHARACTERS}]+|[{OTHER_CHARACTERS}]+"),
                                  F.lit(0))
     kept = F.filter(units, lambda _, i: ~F.exists("spans", lambda s: (i >= s["start"]) & (i < s["end"])))
-    cleaned = F.when(F.size("spans") > 0, F.array_join(kept, "")).otherwise(F.col("text"))
-    return found.select("__row.*", cleaned.alias("__cleaned")).select(
-        *[F.col("__cleaned").alias(c) if c == text else F.col(c) for c in docs.columns])
+    cleaned = found.withColumn(text, F.when(F.size("spans") > 0, F.array_join(kept, "")).otherwise(F.col(text)))
+    return put_back(cleaned, docs, text)
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
