@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clubpulse.llm.batches import put_back, set_apart
 from clubpulse.llm.bpe import encode_documents
 from clubpulse.llm.decontamination import remove_contamination
 from clubpulse.llm.quality import judge_quality
@@ -31,8 +32,8 @@ def _measured(docs: DataFrame) -> DataFrame:
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that a model of trusted text finds unlikely, and empty ones."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    judged = judge_quality(docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text", "lang"), labels)
-    return judged.where("accepted").select("row.*")
+    judged = judge_quality(set_apart(docs, "text", "doc_id", "lang"), labels)
+    return put_back(judged.where("accepted"), docs, "text")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
