@@ -17,7 +17,7 @@ from clubpulse.llm.batches import put_back, set_apart
 from clubpulse.llm.bpe import encode_documents
 from clubpulse.llm.decontamination import remove_contamination
 from clubpulse.llm.quality import judge_quality
-from clubpulse.llm.secrets import mask_secrets
+from clubpulse.llm.secret_scan import mask_secrets
 from clubpulse.llm.simhash import drop_near_copies
 from clubpulse.session import scratch_path
 
