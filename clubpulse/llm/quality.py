@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from clubpulse.llm.batches import append_columns, raw_texts, slices
 
@@ -35,6 +36,10 @@ PRIOR_CHARACTERS = 100
 # Languages whose models (5 MB each) are used in one pass over the documents.
 LANGUAGES_PER_PASS = 16
 
+# Up to this many ids of trusted documents (16 bytes each) are sent to every
+# executor. More are joined by a shuffle, which moves all texts once.
+BROADCAST_KEYS = 5_000_000
+
 # Stands for all languages, and serves those without trusted text.
 ANY = ""
 
@@ -170,6 +175,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id",
     replaced.
     """
     trusted_keys = labels.where("quality = 1").select(F.col(key).alias("key")).distinct()
+    if isinstance(trusted_keys.schema["key"].dataType, IntegralType) and trusted_keys.count() <= BROADCAST_KEYS:
+        trusted_keys = F.broadcast(trusted_keys)
     slim = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     whole, halves = train(slim.join(trusted_keys, "key", "left_semi"))
 
