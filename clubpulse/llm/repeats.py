@@ -215,10 +215,12 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, key: str = "doc_
     replaced.
     """
     found = (repeated_places(docs, window, key, text)
-             .groupBy("id", "text_hash").agg(F.collect_list("places").alias("__places")))
+             .groupBy("id", "text_hash").agg(F.collect_list("places").alias("__places"))
+             .withColumnsRenamed({"id": "__found_id", "text_hash": "__found_hash"}))
     marked = docs.withColumns({"__id": F.coalesce(F.col(key).cast("long"), F.lit((1 << 63) - 1)),
                                "__text_hash": F.xxhash64(text)})
-    joined = (marked.join(found, (marked["__id"] == found["id"]) & (marked["__text_hash"] == found["text_hash"]), "left")
+    joined = (marked.join(
+        found, (F.col("__id") == F.col("__found_id")) & (F.col("__text_hash") == F.col("__found_hash")), "left")
               .select(*docs.columns, "__places"))
 
     def compute(column: pa.Array, places: pa.Array) -> list:

@@ -20,8 +20,8 @@ KINDS = ("assign", "access", "hex", "random")
 CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
 
 # What ordinary writing does: the chance that two of its letters are equal, and
-# the chance that a name or path changes between lower case, capitals, digits
-# and signs from one character to the next.
+# the chance that a name or path goes over to a new word, capitals or digits
+# from one character to the next.
 EQUAL_LETTERS = 0.065
 CLASS_CHANGES = 0.15
 
@@ -112,13 +112,15 @@ def randomness(string: Column) -> Column:
     spread = 2 * alphabet / n * F.sqrt(EQUAL_LETTERS * n * (n - 1) / 2)
     uniform = (written - chi_squared) / spread
 
-    runs = F.size(F.regexp_extract_all(string, F.lit("[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+"), F.lit(0)))
+    # Signs only part the words of a path or name, as its capitals may do.
+    runs = F.size(F.regexp_extract_all(F.regexp_replace(string, "[^A-Za-z0-9]", ""),
+                                       F.lit("[A-Z]*[a-z]+|[A-Z]+|[0-9]+"), F.lit(0)))
     changes = ((runs - 1 - CLASS_CHANGES * (n - 1))
                / F.sqrt(CLASS_CHANGES * (1 - CLASS_CHANGES) * (n - 1)))
 
     def correlation(codes: Column) -> Column:
-        mean = total(codes) / n
-        return _let(F.transform(codes, lambda x: x - mean), lambda d: F.abs(
+        centred = _let(total(codes) / n, lambda mean: F.transform(codes, lambda x: x - mean))
+        return _let(centred, lambda d: F.abs(
             total(F.zip_with(F.slice(d, 1, F.size(d) - 1), F.slice(d, 2, F.size(d)), lambda a, b: a * b)))
             / F.greatest(total(F.transform(d, lambda x: x * x)), F.lit(1e-9)) * F.sqrt(n))
 
