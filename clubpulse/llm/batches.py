@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructType
 
 # Python works on at most this much text at a time, so that a run of long
 # documents needs no more memory than many short ones.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

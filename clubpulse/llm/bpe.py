@@ -20,7 +20,7 @@ CHUNK_BITS = 10
 BYTE_VALUES = np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64)
 
 # Bytes of chunks and their ids that a Python worker keeps.
-CACHED_BYTES = 64 << 20
+CACHED_BYTES = 24 << 20
 
 
 def chunk_ends(text: bytes) -> list[int]:

@@ -21,7 +21,7 @@ UNSAFE_SPACE = re.compile("[\\s᠎] ")
 WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+(?=[\\x00-\\x40\\x5b-\\x60\\x7b-\\x7f]|\\Z)")
 
 # Words kept by a Python worker before it starts again with an empty table.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 250_000
 LONGEST_CACHED = 64
 
 
