@@ -1,7 +1,7 @@
 """Approximate dashboards over all history.
 
 Distinct counts use mergeable HLL sketches (Apache DataSketches, built into
-Spark), which stay exact while a group is small; quantiles use Spark's
+Spark), and exact counts for small groups; quantiles use Spark's
 ``percentile_approx`` with a rank error far below what dashboards need.
 """
 
@@ -14,20 +14,31 @@ from clubpulse.functions.expressions import day_after, iso_week_id, live, midnig
 from clubpulse.sources.tables import ClubTables
 
 # 2^14 sketch buckets: about 0.8% relative standard error on large groups,
-# and exact (list and set modes) on small ones.
+# and nearly exact (list and set modes) on small ones.
 HLL_LG_K = 14
 
+# Distinct counts below this are exact.
+EXACT_BELOW = 100
+
 # percentile_approx accuracy: rank error at most 1 / accuracy of the count.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_members(t: ClubTables) -> DataFrame:
-    """Per club and ISO week: exact live check-ins and an HLL estimate of distinct people."""
-    return (t.checkins.filter(live())
-            .groupBy("club_id", iso_week_id("ts").alias("week_id"))
-            .agg(F.count("*").alias("checkins"),
-                 F.hll_sketch_estimate(F.hll_sketch_agg("person_id", HLL_LG_K))
-                 .cast("double").alias("approx_people")))
+    """Per club and ISO week: exact live check-ins and an HLL estimate of distinct people.
+
+    Groups that the sketch puts near or below ``EXACT_BELOW`` people are counted
+    exactly; they hold few check-ins of few people each."""
+    weeks = t.checkins.filter(live()).select("club_id", iso_week_id("ts").alias("week_id"), "person_id")
+    sketched = (weeks.groupBy("club_id", "week_id")
+                .agg(F.count("*").alias("checkins"),
+                     F.hll_sketch_estimate(F.hll_sketch_agg("person_id", HLL_LG_K))
+                     .cast("double").alias("estimate")))
+    small = sketched.filter(F.col("estimate") < 1.2 * EXACT_BELOW).select("club_id", "week_id")
+    exact = (weeks.join(small, ["club_id", "week_id"], "left_semi").groupBy("club_id", "week_id")
+             .agg(F.count_distinct("person_id").cast("double").alias("people")))
+    return (sketched.join(exact, ["club_id", "week_id"], "left")
+            .select("club_id", "week_id", "checkins", F.coalesce("people", "estimate").alias("approx_people")))
 
 
 def weekly_people_sketches(t: ClubTables) -> DataFrame:

@@ -63,7 +63,8 @@ def player_activity(t: ClubTables, activity_id: int, as_of, club_id=None, discip
     searching = search is not None and search.strip() != ""
     base = players(t, club_id, discipline_id, None if searching else division_ids)
     if searching:
-        pattern = F.concat(F.lit("%"), fold(F.lit(search)), F.lit("%"))
+        # A backslash stands for itself, not for an escape.
+        pattern = F.concat(F.lit("%"), fold(F.lit(search.replace("\\", "\\\\"))), F.lit("%"))
         base = base.filter(F.like(fold("name"), pattern) | F.like(fold("nickname"), pattern))
     week = _iso_week_number(as_of)
     stats = (live_checkins(t, activity_id=activity_id)

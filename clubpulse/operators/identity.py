@@ -11,25 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clubpulse.functions.expressions import fold_trimmed
+from clubpulse.functions.expressions import fold, fold_trimmed
 from clubpulse.session import checkpoint
 from clubpulse.sources import requests as R
 from clubpulse.sources.tables import ClubTables
 
 IDENTIFIER_COLUMNS = ("username", "email", "phone")
 
-# Login matching ignores case and the accents á é í ó ú ü, and reads ñ as n.
-LOGIN_ACCENTED = "áéíóúüñ"
-LOGIN_PLAIN = "aeiouun"
-
 PERSON_DETAILS = ("person_id", "name", "email", "phone", "username", "nickname", "color",
                   "photo", "user_type")
 
 
-def _login_fold(c):
-    return F.translate(F.lower(c), LOGIN_ACCENTED, LOGIN_PLAIN)
-
-
 def identifier_values(people: DataFrame, folder=fold_trimmed,
                       columns=IDENTIFIER_COLUMNS) -> DataFrame:
     """(value, source, person_id) for each non-empty folded identifier."""
@@ -44,7 +36,7 @@ def identifier_values(people: DataFrame, folder=fold_trimmed,
 def _lookup(t: ClubTables) -> DataFrame:
     """(type, key, pid): the lowest person_id per folded identifier value, for
     type 'N' (username, email or phone) and type 'G' (email only)."""
-    values = identifier_values(t.people, folder=_login_fold)
+    values = identifier_values(t.people, folder=fold)
     any_column = (values.groupBy("value").agg(F.min("person_id").alias("pid"))
                   .withColumn("type", F.lit("N")))
     email_only = (values.filter(F.col("source") == "email").groupBy("value")
@@ -53,7 +45,7 @@ def _lookup(t: ClubTables) -> DataFrame:
 
 
 def _resolve(t: ClubTables, lookups: DataFrame, keep: list[str], details) -> DataFrame:
-    matched = (lookups.withColumn("key", _login_fold(F.col("identifier")))
+    matched = (lookups.withColumn("key", fold(F.col("identifier")))
                .join(_lookup(t), ["type", "key"], "left"))
     people = t.people.select(*details).withColumnRenamed("person_id", "pid")
     return (matched.join(people, "pid", "left")

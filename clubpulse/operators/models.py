@@ -25,6 +25,8 @@ from clubpulse.sources.tables import ClubTables
 
 ACTIVE_DAYS = 56
 HORIZON_DAYS = 28
+
+# Earlier dates that the models learn from, by default.
 TRAINING_CUTS = 4
 
 
@@ -78,18 +80,19 @@ def _churn_examples(daily: DataFrame, cut: dt.date, with_label: bool) -> DataFra
 CHURN_FEATURES = ["n7", "n14", "n28", "n56", "days56", "recency", "tenure", "log_total"]
 
 
-def churn_risk(t: ClubTables, cutoff) -> DataFrame:
+def churn_risk(t: ClubTables, cutoff, training_cuts: int = TRAINING_CUTS) -> DataFrame:
     """Risk that a recently active (person, activity) pair has no live
     check-in in the four weeks from ``cutoff``.
 
     Trained on pairs active before earlier cut dates whose four-week outcome
     lies entirely before ``cutoff``; scored on pairs with a live check-in in
-    the 56 days before ``cutoff``.
+    the 56 days before ``cutoff``. ``training_cuts`` bounds the labelled rows:
+    only the latest that many four-week periods are learned from.
     """
     cutoff = as_date(cutoff)
     daily = checkpoint(_daily_checkins(t, cutoff))
     train = None
-    for k in range(1, TRAINING_CUTS + 1):
+    for k in range(1, training_cuts + 1):
         part = _churn_examples(daily, cutoff - dt.timedelta(days=HORIZON_DAYS * k), True)
         train = part if train is None else train.unionByName(part)
     score = _churn_examples(daily, cutoff, False)
@@ -163,15 +166,18 @@ NO_SHOW_FEATURES = ["rate", "recent_rate", "log_n", "prior_unmarked", "player_ro
                     "membership_rows", "person_status"]
 
 
-def no_show_prediction(t: ClubTables, cutoff, days: int = 56) -> DataFrame:
+def no_show_prediction(t: ClubTables, cutoff, days: int = 56,
+                       training_cuts: int = TRAINING_CUTS) -> DataFrame:
     """Probability that each invited pair of finished events in
     [cutoff, cutoff + days) turns up, from attendance marks of events before
-    ``cutoff`` plus memberships and people."""
+    ``cutoff`` plus memberships and people. ``training_cuts`` bounds the
+    labelled rows: only the latest that many periods of ``days`` are learned
+    from."""
     cutoff = as_date(cutoff)
     pairs = checkpoint(_event_pairs(t, None, cutoff + dt.timedelta(days=days)))
     history = pairs.filter(F.col("ts") < ts_lit(cutoff))
     train = None
-    for k in range(1, TRAINING_CUTS + 1):
+    for k in range(1, training_cuts + 1):
         part = _no_show_examples(t, history, cutoff - dt.timedelta(days=days * k), days)
         train = part if train is None else train.unionByName(part)
     score = _no_show_examples(t, pairs, cutoff, days)

@@ -8,6 +8,8 @@ inputs, so an interrupted run can simply be started again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -78,11 +80,11 @@ def load_club_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> Data
 def parse_request_log(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Split the request log: one typed feed table per route and a quarantine
     table of unparseable requests; returns the per-request parse status."""
-    t = _tables(spark, tables_dir)
-    for route, feed in R.typed_feeds(t.api_requests).items():
+    log = checkpoint(R.parsed_requests(_tables(spark, tables_dir).api_requests))
+    for route, feed in R.typed_feeds(log).items():
         write_table(feed, out_dir, R.feed_table_name(route))
-    write_table(R.quarantined(t.api_requests), out_dir, "quarantine")
-    write_table(R.parse_request_log(t.api_requests), out_dir, "request_status")
+    write_table(R.quarantined(log), out_dir, "quarantine")
+    write_table(R.parse_request_log(log), out_dir, "request_status")
     return read_written(spark, out_dir, "request_status")
 
 
@@ -197,7 +199,7 @@ def compliance_documents(t: ClubTables, as_of, expected: int = 3, days: int = 90
              .agg(F.transform(F.array_sort(F.collect_list(F.struct(
                  F.col("pos").alias("k"), element.alias("v")))), lambda e: e["v"])
                  .alias("detail")))
-    summary = (detail.groupBy("activity_id")
+    summary = (ranged.groupBy("activity_id")
                .agg(F.count_distinct("person_id").alias("total_people"),
                     F.sum("checkins").cast("long").alias("total_checkins"),
                     F.count_distinct("week_label").alias("total_weeks")))
@@ -208,9 +210,11 @@ def compliance_documents(t: ClubTables, as_of, expected: int = 3, days: int = 90
 
 
 def export_compliance_reports(spark: SparkSession, tables_dir: str, out_dir: str, as_of,
-                              expected: int = 3, days: int = 90) -> DataFrame:
-    """Write one JSON document per activity (and part), NULL fields kept."""
-    docs = compliance_documents(_tables(spark, tables_dir), as_of, expected, days)
+                              expected: int = 3, days: int = 90,
+                              part_size: int = EXPORT_PART_SIZE) -> DataFrame:
+    """Write one JSON document per activity and part, with at most ``part_size``
+    detail elements each; NULL fields are kept."""
+    docs = compliance_documents(_tables(spark, tables_dir), as_of, expected, days, part_size)
     path = f"{out_dir.rstrip('/')}/compliance_reports"
     docs.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
     return spark.read.schema(docs.schema).json(path)
@@ -219,38 +223,37 @@ def export_compliance_reports(spark: SparkSession, tables_dir: str, out_dir: str
 # --------------------------------------------------------------------------
 # Nightly refresh.
 
-def _standard_reports(t: ClubTables, as_of) -> dict[str, DataFrame]:
-    compliance = checkins.weekly_compliance(t, as_of)
+def _standard_reports(t: ClubTables, as_of) -> dict[str, Callable[[dict[str, DataFrame]], DataFrame]]:
+    """How to compute each report, given those written before it."""
     return {
-        "weekly_compliance": compliance,
-        "compliance_summary": checkins.compliance_summary(compliance),
-        "weekly_checkins": checkins.weekly_checkins(t, as_of),
-        "checkin_history": checkins.checkin_history(t, as_of),
-        "inactive_players": checkins.inactive_players(t, as_of),
-        "event_details": events.event_details(t),
+        "weekly_compliance": lambda done: checkins.weekly_compliance(t, as_of),
+        "compliance_summary": lambda done: checkins.compliance_summary(done["weekly_compliance"]),
+        "weekly_checkins": lambda done: checkins.weekly_checkins(t, as_of),
+        "checkin_history": lambda done: checkins.checkin_history(t, as_of),
+        "inactive_players": lambda done: checkins.inactive_players(t, as_of),
+        "event_details": lambda done: events.event_details(t),
     }
 
 
 def nightly_report_refresh(spark: SparkSession, tables_dir: str, out_dir: str,
                            as_of) -> DataFrame:
-    """Compute the standard reports for ``as_of`` and write each as a table
-    partitioned by as_of, replacing only that date's partition of an earlier
-    run. Returns the row count of each report as written."""
+    """Compute the standard reports for ``as_of`` and write each to the folder
+    ``<report>/as_of=<date>``, replacing an earlier run for that date even where
+    a report is now empty. Returns the row count of each report as written."""
     as_of = as_date(as_of)
-    t = _tables(spark, tables_dir)
+    done: dict[str, DataFrame] = {}
     counts = None
-    for name, df in _standard_reports(t, as_of).items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        (df.withColumn("as_of", date_lit(as_of)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("as_of").parquet(path))
-        written = (spark.read.parquet(path).filter(F.col("as_of") == date_lit(as_of))
-                   .agg(F.lit(name).alias("report"), date_lit(as_of).alias("as_of"),
-                        F.count("*").alias("rows")))
+    for name, compute in _standard_reports(_tables(spark, tables_dir), as_of).items():
+        path = f"{out_dir.rstrip('/')}/{name}/as_of={as_of.isoformat()}"
+        report = compute(done)
+        report.write.mode("overwrite").parquet(path)
+        done[name] = spark.read.schema(report.schema).parquet(path)
+        written = done[name].agg(F.lit(name).alias("report"), date_lit(as_of).alias("as_of"),
+                                 F.count("*").alias("rows"))
         counts = written if counts is None else counts.unionByName(written)
     return counts
 
 
-
 def _nightly_sql() -> str:
     queries = {
         "weekly_compliance": checkins.WEEKLY_COMPLIANCE_SQL,

@@ -65,10 +65,10 @@ class ClubTables:
     event_attendance = property(lambda self: self.table("event_attendance"))
     api_requests = property(lambda self: self.table("api_requests"))
 
-    # Catalogs held in ``codes``. The catalog has a fixed, small size (a few
-    # dozen rows whatever the data volume), so joins against it broadcast.
+    # Catalogs held in ``codes``. Joins against them need no hint: Spark
+    # broadcasts the table after measuring it.
     def _codes_of(self, code_type: str) -> DataFrame:
-        return F.broadcast(self.codes.filter(F.col("code_type") == code_type))
+        return self.codes.filter(F.col("code_type") == code_type)
 
     @cached_property
     def disciplines(self) -> DataFrame:

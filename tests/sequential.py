@@ -25,6 +25,8 @@ def to_id(v):
         return None
     if isinstance(v, int):
         return v
+    if isinstance(v, float):
+        return int(v) if v.is_integer() else None
     if isinstance(v, str) and re.fullmatch(r"\s*-?\d+\s*", v):
         return int(v)
     return None

@@ -83,7 +83,9 @@ def test_nightly_refresh_replaces_same_date(spark, odd_dir, out):
     other = jobs.nightly_report_refresh(spark, odd_dir, out, "2026-01-10").collect()
     assert len(other) == 6
     from clubpulse.plans.jobs import _standard_reports
-    direct = _standard_reports(ClubTables.read(spark, odd_dir), AS_OF)
+    direct = {}
+    for name, compute in _standard_reports(ClubTables.read(spark, odd_dir), AS_OF).items():
+        direct[name] = compute(direct)
     assert {name: df.count() for name, df in direct.items()} == first
     stored = spark.read.parquet(os.path.join(out, "weekly_compliance"))
     assert stored.filter(F.col("as_of") == F.lit(AS_OF).cast("date")).count() == first[
@@ -117,3 +119,20 @@ def test_export_parts_split_long_details(spark, odd_dir):
     for r in whole:
         expected.setdefault(r["activity_id"], []).append((r["person_id"], r["week_label"]))
     assert {k: sorted(v) for k, v in flattened.items()} == {k: sorted(v) for k, v in expected.items()}
+
+
+def test_nightly_refresh_replaces_a_report_that_became_empty(spark, odd_dir, out, tmp_path):
+    source = str(tmp_path / "tables")
+    for name in SCHEMAS:
+        if os.path.exists(f"{odd_dir}/{name}.parquet"):
+            os.makedirs(source, exist_ok=True)
+            os.symlink(f"{odd_dir}/{name}.parquet", f"{source}/{name}.parquet")
+    before = {r["report"]: r["rows"] for r in jobs.nightly_report_refresh(spark, source, out, "2026-02-10").collect()}
+    assert before["weekly_compliance"] > 0
+    os.unlink(f"{source}/checkins.parquet")
+    deleted = spark.read.parquet(f"{odd_dir}/checkins.parquet").withColumn("status", F.lit("B"))
+    deleted.write.parquet(f"{source}/checkins.parquet")
+    for folder in (out, str(tmp_path / "first_run")):
+        after = {r["report"]: r["rows"] for r in jobs.nightly_report_refresh(spark, source, folder, "2026-02-10").collect()}
+        assert after["weekly_compliance"] == after["compliance_summary"] == after["checkin_history"] == 0
+        assert after["event_details"] == before["event_details"]
