@@ -9,8 +9,9 @@ inputs, so an interrupted run can simply be started again.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clubpulse import params as P
@@ -20,6 +21,7 @@ from clubpulse.operators import checkins, events, quality
 from clubpulse.session import checkpoint, configure
 from clubpulse.sources import requests as R
 from clubpulse.sources.schemas import SCHEMAS
+from clubpulse.sources.service_db import SERVICE_KINDS, SERVICE_TABLES, rename_service_table
 from clubpulse.sources.tables import ClubTables
 
 
@@ -77,6 +79,29 @@ def load_club_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> Data
     return read_written(spark, out_dir, "table_health")
 
 
+def import_service_tables(spark: SparkSession, service: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write the service's own tables, given by their names there, as curated
+    tables. Every row is kept. Returns, for each service table, the rows that
+    arrived, their NULL values and the total of their ids, to compare with the
+    source."""
+    report = None
+    for name in dict.fromkeys(ours for ours, _ in SERVICE_TABLES.values()):
+        parts = [source for source, (ours, _) in SERVICE_TABLES.items() if ours == name]
+        write_table(reduce(DataFrame.unionByName, (rename_service_table(service[s], s) for s in parts)), out_dir, name)
+        written = read_written(spark, out_dir, name, SCHEMAS[name])
+        first = {"codes": "code_id", "bridges": "from_id"}.get(name, written.columns[0])
+        nulls = reduce(Column.__add__, (F.count_if(F.col(c).isNull()) for c in written.columns))
+        for source in parts:
+            column, kind = SERVICE_KINDS.get(source, (first, None))
+            arrived = written if kind is None else written.filter(F.col(column) == kind)
+            row = arrived.agg(
+                F.lit(source).alias("service_table"), F.lit(name).alias("table_name"), F.count("*").alias("rows"),
+                nulls.alias("nulls"),
+                F.coalesce(F.sum(F.col(first).cast("decimal(28,0)")), F.lit(0)).cast("decimal(38,0)").alias("id_total"))
+            report = row if report is None else report.unionByName(row)
+    return report
+
+
 def parse_request_log(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Split the request log: one typed feed table per route and a quarantine
     table of unparseable requests; returns the per-request parse status."""

@@ -41,14 +41,35 @@ SERVICE_TABLES = {
         ("codevento", "event_id"), ("coddivision", "division_id")]),
     "det_evento": ("event_attendance", [
         ("codevento", "event_id"), ("codpersona", "person_id"), ("asistencia", "mark")]),
+    "disciplinas": ("codes", [("coddisciplina", "code_id"), ("descripcion", "name")]),
+    "roles": ("codes", [("codrol", "code_id"), ("descripcion", "name")]),
+    "actividades": ("codes", [("codactividad", "code_id"), ("descripcion", "name"), ("estado", "status")]),
+    "clubes_disciplinas": ("bridges", [("codclub", "from_id"), ("coddisciplina", "to_id")]),
+    "disciplinas_divisiones": ("bridges", [("coddisciplina", "from_id"), ("coddivision", "to_id")]),
+    "actividades_clubes": ("bridges", [
+        ("codclub", "from_id"), ("codactividad", "to_id"), ("estado", "status")]),
+}
+
+# Catalogs and links are separate tables there and share one table here, where
+# a column tells them apart.
+SERVICE_KINDS = {
+    "disciplinas": ("code_type", "discipline"), "roles": ("code_type", "role"),
+    "actividades": ("code_type", "activity"),
+    "clubes_disciplinas": ("link_type", "club_discipline"),
+    "disciplinas_divisiones": ("link_type", "discipline_division"),
+    "actividades_clubes": ("link_type", "club_activity"),
 }
 
 
 def rename_service_table(df: DataFrame, service_table: str) -> DataFrame:
-    """Select and rename a service table's columns to our table's schema."""
+    """A service table in our table's schema; columns it lacks are NULL."""
     ours, columns = SERVICE_TABLES[service_table]
-    types = {f.name: f.dataType for f in SCHEMAS[ours].fields}
-    return df.select(*[F.col(src).cast(types[dst]).alias(dst) for src, dst in columns])
+    values = {dst: F.col(src) for src, dst in columns}
+    if service_table in SERVICE_KINDS:
+        column, kind = SERVICE_KINDS[service_table]
+        values[column] = F.lit(kind)
+    return df.select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name)
+                       for f in SCHEMAS[ours].fields])
 
 
 def read_service_table(spark: SparkSession, url: str, service_table: str,

@@ -11,6 +11,7 @@ from clubpulse.operators import quality
 from clubpulse.plans import jobs
 from clubpulse.sources import requests as R
 from clubpulse.sources.schemas import SCHEMAS
+from clubpulse.sources.service_db import SERVICE_TABLES
 from clubpulse.sources.tables import ClubTables
 
 AS_OF = "2026-02-10"
@@ -136,3 +137,25 @@ def test_nightly_refresh_replaces_a_report_that_became_empty(spark, odd_dir, out
         after = {r["report"]: r["rows"] for r in jobs.nightly_report_refresh(spark, source, folder, "2026-02-10").collect()}
         assert after["weekly_compliance"] == after["compliance_summary"] == after["checkin_history"] == 0
         assert after["event_details"] == before["event_details"]
+
+
+def test_import_of_all_service_tables(spark, out):
+    # Made-up rows in the service database's layout: two in each table.
+    service = {}
+    for name, (_, columns) in SERVICE_TABLES.items():
+        types = {f.name: f.dataType for f in SCHEMAS[SERVICE_TABLES[name][0]]}
+        service[name] = spark.range(1, 3).select(*[
+            (F.col("id") if ours.endswith("_id") else F.lit(None)).cast(types[ours]).alias(theirs)
+            for theirs, ours in columns])
+    service["roles"] = service["roles"].union(service["roles"]).withColumn("descripcion", F.lit("Jugador"))
+    service["clubes"] = service["clubes"].limit(0)
+    report = {r.service_table: (r.table_name, r.rows, r.nulls, int(r.id_total))
+              for r in jobs.import_service_tables(spark, service, out).collect()}
+    assert len(report) == 15
+    assert report["roles"] == ("codes", 4, 4, 6)
+    assert report["actividades"] == ("codes", 2, 4, 3)
+    assert report["clubes_disciplinas"] == ("bridges", 2, 2, 3)
+    assert report["clubes"] == ("clubs", 0, 0, 0)
+    tables = ClubTables.read(spark, out)
+    assert {r.role_id: r.name for r in tables.roles.collect()} == {1: "Jugador", 2: "Jugador"}
+    assert tables.table("bridges").groupBy("link_type").count().count() == 3
