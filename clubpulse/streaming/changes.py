@@ -5,11 +5,12 @@ on its new requests against the table as left by all earlier batches. The
 maintained table is kept merge-on-read: the base table stays untouched and
 every batch writes only its delta (appended rows and accepted updates with
 their ``seq``) under ``batch=<id>``; reading the table applies the latest
-update per key. Every ``compact_every`` batches a snapshot of the
-table as left by all earlier batches is written, and reads start from the
-newest snapshot instead of replaying every delta. A replayed batch
-overwrites its own folders and reads only earlier batches, and copies of a request are dropped by the stream's
-de-duplication state, so a stop and restart applies no request twice.
+update per key. Every ``compact_every`` batches the deltas so far are merged
+into one, so that reads open few files; the cost follows the number of changes,
+not the size of the table. A replayed batch
+overwrites its own folders and reads only earlier batches, and copies of a
+request are dropped by the stream's de-duplication state, so a stop and restart
+applies no request twice.
 Requests are assumed to arrive in request_id order, as the log is written.
 """
 
@@ -59,24 +60,32 @@ def _update_schema(feed: ChangeFeed) -> str:
     return f"{keys}, {feed.value} {feed.value_type}, seq BIGINT"
 
 
+def _merged_at(spark: SparkSession, out_dir: str, before: int | None, rebuild: bool) -> int | None:
+    """The newest batch whose earlier deltas are merged into one."""
+    merged = [k for k in completed_batches(spark, f"{out_dir}/merged_updates")
+              if before is None or k < before or (k == before and not rebuild)]
+    return max(merged, default=None)
+
+
+def _delta(spark: SparkSession, out_dir: str, kind: str, schema: str, before: int | None,
+           since: int | None) -> DataFrame:
+    """All rows of one kind of delta: those merged at ``since`` and later ones."""
+    rows = read_batches(spark, f"{out_dir}/{kind}", schema, before, since).drop("batch")
+    if since is None:
+        return rows
+    return spark.read.schema(schema).parquet(f"{out_dir}/merged_{kind}/batch={since}").unionByName(rows)
+
+
 def current_table(spark: SparkSession, feed: ChangeFeed, base: ClubTables, out_dir: str,
-                  before: int | None = None, rebuild: bool = False) -> DataFrame:
-    """The maintained table: the newest snapshot (or the base table) plus
-    rows appended since, with the value of the latest accepted update
-    (highest seq) per key."""
+                  before: int | None = None) -> DataFrame:
+    """The maintained table: the base table plus the rows appended since, with
+    the value of the latest accepted update (highest seq) per key."""
     columns = base.table(feed.table).columns
-    snapshots = [k for k in completed_batches(spark, f"{out_dir}/snapshots")
-                 if before is None or k < before or (k == before and not rebuild)]
-    since = max(snapshots) if snapshots else None
-    if since is None:
-        table = base.table(feed.table)
-    else:
-        table = spark.read.schema(base.table(feed.table).schema).parquet(
-            f"{out_dir}/snapshots/batch={since}")
+    since = _merged_at(spark, out_dir, before, rebuild=False)
+    table = base.table(feed.table)
     if feed.insert_schema:
-        inserted = read_batches(spark, f"{out_dir}/inserted", feed.insert_schema, before, since)
-        table = table.unionByName(inserted.drop("batch"))
-    updates = read_batches(spark, f"{out_dir}/updates", _update_schema(feed), before, since)
+        table = table.unionByName(_delta(spark, out_dir, "inserted", feed.insert_schema, before, since))
+    updates = _delta(spark, out_dir, "updates", _update_schema(feed), before, since)
     latest = (updates.groupBy(*feed.keys)
               .agg(F.max_by(feed.value, "seq").alias("_latest")))
     return (table.join(latest, list(feed.keys), "left")
@@ -97,12 +106,17 @@ def outcomes(spark: SparkSession, feed: ChangeFeed, base: ClubTables, out_dir: s
     return rows
 
 
-def compact(spark: SparkSession, feed: ChangeFeed, base: ClubTables, out_dir: str,
-            batch_id: int) -> None:
-    """Snapshot the table as left by all batches before ``batch_id``; a
-    replay rebuilds it from older snapshots, never from the one it replaces."""
-    table = current_table(spark, feed, base, out_dir, before=batch_id, rebuild=True)
-    write_batch(table, f"{out_dir}/snapshots", batch_id)
+def compact(spark: SparkSession, feed: ChangeFeed, out_dir: str, batch_id: int) -> None:
+    """Merge the deltas of all batches before ``batch_id`` into one, keeping the
+    latest update per key with its ``seq``. The table itself is not rewritten. A
+    replay merges from older deltas, never from the one it replaces."""
+    since = _merged_at(spark, out_dir, batch_id, rebuild=True)
+    if feed.insert_schema:
+        write_batch(_delta(spark, out_dir, "inserted", feed.insert_schema, batch_id, since),
+                    f"{out_dir}/merged_inserted", batch_id)
+    updates = (_delta(spark, out_dir, "updates", _update_schema(feed), batch_id, since)
+               .groupBy(*feed.keys).agg(F.max_by(feed.value, "seq").alias(feed.value), F.max("seq").alias("seq")))
+    write_batch(updates, f"{out_dir}/merged_updates", batch_id)
 
 
 def start_change_stream(spark: SparkSession, feed: ChangeFeed, base: ClubTables,
@@ -123,7 +137,7 @@ def start_change_stream(spark: SparkSession, feed: ChangeFeed, base: ClubTables,
         batch = batch.persist()
         try:
             if batch_id > 0 and batch_id % compact_every == 0:
-                compact(spark, feed, base, out_dir, batch_id)
+                compact(spark, feed, out_dir, batch_id)
             table = current_table(spark, feed, base, out_dir, before=batch_id)
             tables = base.with_table(feed.table, table)
             if feed.insert_schema:

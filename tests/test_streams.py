@@ -97,7 +97,9 @@ def test_change_stream_equals_batch_job(spark, odd_dir, scratch, feed, batch_fn)
     _arrive(paths, source, "api_requests", 2, 4)
     SC.start_change_stream(spark, feed, base, source, out, compact_every=2,
                            max_files_per_trigger=1).awaitTermination()
-    assert os.path.isdir(os.path.join(out, "snapshots", "batch=2"))
+    merged = spark.read.parquet(os.path.join(out, "merged_updates", "batch=2"))
+    assert set(merged.columns) == {*feed.keys, feed.value, "seq"}
+    assert not os.path.exists(os.path.join(out, "snapshots"))
     batch = batch_fn(base)
     got = sorted(tuple(r) for r in SC.outcomes(spark, feed, base, out).collect())
     want = sorted(tuple(r) for r in batch.outcomes.select(*SC.outcomes(
@@ -106,7 +108,7 @@ def test_change_stream_equals_batch_job(spark, odd_dir, scratch, feed, batch_fn)
     current = SC.current_table(spark, feed, base, out)
     want = Counter(map(compare.norm, map(tuple, batch.table.collect())))
     assert Counter(map(compare.norm, map(tuple, current.collect()))) == want
-    # A replayed micro-batch compacts again over its own existing snapshot.
-    SC.compact(spark, feed, base, out, 2)
+    # A replayed micro-batch merges again over its own existing result.
+    SC.compact(spark, feed, out, 2)
     again = SC.current_table(spark, feed, base, out)
     assert Counter(map(compare.norm, map(tuple, again.collect()))) == want
