@@ -131,8 +131,11 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(width, count).T).view(kind).ravel()
 
 
-LEAVES = "subtree int, docs binary, hashes binary, doc binary, place binary"
-FOUND = "id long, text_hash long, places binary"
+# Suffixes of one slice of documents in one subtree. A row without hashes has
+# the slice's known repeats and its documents' text hashes.
+LEAVES = "slice long, subtree int, ids binary, text_hashes binary, hashes binary, doc binary, place binary"
+LEAVES_ARROW = pa.schema([("slice", pa.int64()), ("subtree", pa.int32()), *((c, pa.binary()) for c in (
+    "ids", "text_hashes", "hashes", "doc", "place"))])
 
 
 def _repeats(ids: np.ndarray, hashes: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.ndarray:
@@ -151,12 +154,13 @@ def repeated_places(docs: DataFrame, window: int = WINDOW_WORDS, key: str = "doc
                     text: str = "text") -> DataFrame:
     """Where documents repeat an earlier window: (``id``, ``text_hash``,
     ``places``), the last being first words as little-endian 32-bit numbers.
-    A document can have several rows.
+    A document that several slices hold has a row from each.
 
     The suffixes of all documents are dealt by their first words to subtrees of
     the suffix tree that fit in memory. Of a window that a slice of documents
     holds several times only the first is sent on, as the others are known
-    repeats; so a passage in a large share of all documents fills no subtree.
+    repeats; so a passage in a large share of all documents fills no subtree. What
+    the subtrees find goes back to the slices, which put it together by document.
     """
     rows = docs.select(F.coalesce(F.col(key).cast("long"), F.lit((1 << 63) - 1)).alias("id"),
                        F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
@@ -164,41 +168,59 @@ def repeated_places(docs: DataFrame, window: int = WINDOW_WORDS, key: str = "doc
     subtrees = int((first + number).max())
 
     def leaves(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from xxhash import xxh64_intdigest
         for batch in stream:
             for part in slices(batch, "text", SLICE_BYTES):
                 ids, text_hashes = part.column("id").to_numpy(), part.column("text_hash").to_numpy()
                 found = Suffixes(raw_texts(part.column("text")), window)
                 repeats = _repeats(ids, found.hash, found.doc, found.place)
                 subtree = first[found.prefix] + (found.hash >> np.uint64(33)).astype(np.int64) % number[found.prefix]
-                # Known repeats pass in groups of their own, numbered below 0.
-                subtree[repeats] = -1 - int(ids[0]) % subtrees
+                # Known repeats pass the subtrees by, in groups numbered below 0.
+                subtree[repeats] = -1
                 order = np.lexsort((found.hash, subtree))
                 names, begin = np.unique(subtree[order], return_index=True)
-                header = np.concatenate([ids, text_hashes])
-                for name, mine in zip(names.tolist(), np.split(order, begin[1:]), strict=True):
-                    yield pa.RecordBatch.from_pylist([{
-                        "subtree": name, "docs": _packed(header), "hashes": _packed(found.hash[mine]) if name >= 0 else b"",
-                        "doc": _packed(found.doc[mine]), "place": _packed(found.place[mine])}],
-                        schema=pa.schema([("subtree", pa.int32()), *((c, pa.binary()) for c in (
-                            "docs", "hashes", "doc", "place"))]))
+                groups = dict(zip(names.tolist(), np.split(order, begin[1:]), strict=False))
+                known = groups.pop(-1, order[:0])
+                name = xxh64_intdigest(ids.tobytes() + text_hashes.tobytes()) >> 1
+                base = {"slice": name, "ids": _packed(ids)}
+                yield pa.RecordBatch.from_pylist([
+                    base | {"subtree": -1 - name % subtrees, "text_hashes": _packed(text_hashes),
+                            "doc": _packed(found.doc[known]), "place": _packed(found.place[known])},
+                    *(base | {"subtree": subtree, "hashes": _packed(found.hash[mine]), "doc": _packed(found.doc[mine]),
+                              "place": _packed(found.place[mine])} for subtree, mine in groups.items())],
+                    schema=LEAVES_ARROW)
 
     def search(table: pa.Table) -> pa.Table:
-        headers = [_unpacked(x, np.int64).reshape(2, -1) for x in table["docs"].to_pylist()]
-        offsets = np.cumsum([0, *(h.shape[1] for h in headers)])
-        ids, text_hashes = np.concatenate(headers, axis=1)
-        doc = np.concatenate([_unpacked(x, np.int32) + o for x, o in zip(table["doc"].to_pylist(), offsets, strict=False)])
-        place = np.concatenate([_unpacked(x, np.int32) for x in table["place"].to_pylist()])
-        if table["subtree"][0].as_py() >= 0:
-            hashes = np.concatenate([_unpacked(x, np.uint64) for x in table["hashes"].to_pylist()])
-            repeats = _repeats(ids, hashes, doc, place)
-            doc, place = doc[repeats], place[repeats]
+        if table["subtree"][0].as_py() < 0:
+            return table
+        ids, doc, place, hashes = ([_unpacked(x, kind) for x in table[c].to_pylist()] for c, kind in (
+            ("ids", np.int64), ("doc", np.int32), ("place", np.int32), ("hashes", np.uint64)))
+        first_doc = np.cumsum([0, *map(len, ids)])[:-1]
+        all_docs = np.concatenate([d + n for d, n in zip(doc, first_doc, strict=True)])
+        repeats = np.sort(_repeats(np.concatenate(ids), np.concatenate(hashes), all_docs, np.concatenate(place)))
+        begins = np.cumsum([0, *map(len, doc)])
+        edges = np.searchsorted(repeats, begins)
+        found = []
+        for i, name in enumerate(table["slice"].to_pylist()):
+            mine = repeats[edges[i]:edges[i + 1]] - begins[i]
+            mine = mine[np.lexsort((place[i][mine], doc[i][mine]))]
+            if len(mine):
+                found.append({"slice": name, "doc": _packed(doc[i][mine]), "place": _packed(place[i][mine])})
+        return pa.Table.from_pylist(found, schema=LEAVES_ARROW)
+
+    def gather(table: pa.Table) -> pa.Table:
+        """The repeats of a slice from all subtrees, by document."""
+        head = next(r for r in table.select(["ids", "text_hashes"]).to_pylist() if r["text_hashes"])
+        ids, text_hashes = _unpacked(head["ids"], np.int64), _unpacked(head["text_hashes"], np.int64)
+        doc, place = (np.concatenate([_unpacked(x, np.int32) for x in table[c].to_pylist()]) for c in ("doc", "place"))
         order = np.argsort(doc, kind="stable")
         names, begin = np.unique(doc[order], return_index=True)
+        parts = np.split(place[order], begin[1:]) if len(names) else []
         return pa.table({"id": pa.array(ids[names], pa.int64()), "text_hash": pa.array(text_hashes[names], pa.int64()),
-                         "places": pa.array([p.astype("<i4").tobytes() for p in np.split(place[order], begin[1:])]
-                                            if len(names) else [], pa.binary())})
+                         "places": pa.array([p.astype("<i4").tobytes() for p in parts], pa.binary())})
 
-    return rows.mapInArrow(leaves, LEAVES).groupBy("subtree").applyInArrow(search, FOUND)
+    return (rows.mapInArrow(leaves, LEAVES).groupBy("subtree").applyInArrow(search, LEAVES)
+            .groupBy("slice").applyInArrow(gather, "id long, text_hash long, places binary"))
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, key: str = "doc_id",
