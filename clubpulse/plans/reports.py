@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clubpulse import params as P
 from clubpulse.operators import (
-    approx, catalog, checkins, events, identity, models, partners, profiles, quality)
+    approx, catalog, checkins, events, history, identity, models, partners, profiles, quality)
 from clubpulse.sources import requests
 from clubpulse.session import configure
 from clubpulse.sources.tables import ClubTables
@@ -36,6 +36,10 @@ def divisions_of_discipline(spark, tables_dir) -> DataFrame:
     return catalog.divisions_of_discipline(tables(spark, tables_dir))
 
 
+def membership_history(spark, tables_dir) -> DataFrame:
+    return history.membership_history(tables(spark, tables_dir), P.report_date(spark))
+
+
 def person_divisions(spark, tables_dir) -> DataFrame:
     return catalog.person_divisions(tables(spark, tables_dir))
 

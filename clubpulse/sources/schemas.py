@@ -29,6 +29,10 @@ _DDL = {
     "event_divisions": "event_id BIGINT, division_id BIGINT",
     "event_attendance": "event_id BIGINT, person_id BIGINT, mark STRING",
     "api_requests": "request_id BIGINT, received_at TIMESTAMP_NTZ, route STRING, body STRING",
+    "membership_changes": (
+        "change_id BIGINT, changed_at TIMESTAMP_NTZ, person_id BIGINT, division_id BIGINT, "
+        "role_id BIGINT, status STRING"
+    ),
 }
 
 TABLE_NAMES = tuple(_DDL)

@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("codes", "clubs", "divisions", "bridges", "people", "memberships", "club_members",
-          "checkins", "club_events", "event_divisions", "event_attendance", "api_requests")
+          "checkins", "club_events", "event_divisions", "event_attendance", "api_requests", "membership_changes")
 
 
 def norm(v):
