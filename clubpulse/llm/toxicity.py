@@ -25,6 +25,9 @@ SAMPLE_DOCUMENTS = 2000
 LEAST_DOCUMENTS = 3
 TIMES_LIKELIER = 10.0
 
+# Words less likely toxic than this don't count towards a document's score.
+LEAST_DOUBT = 0.1
+
 STEPS = 60
 ROW = 256  # words per row when messages are passed along many rows at once
 
@@ -109,7 +112,8 @@ class TaggingModel:
     def evidence(self, found: np.ndarray, doc: np.ndarray, count: int) -> np.ndarray:
         """What a document's score depends on: how many toxic words it is
         expected to have, alone and for its length."""
-        toxic = np.bincount(doc, found, count)
+        # Faint doubts about ordinary words would add up in long documents.
+        toxic = np.bincount(doc, np.where(found >= LEAST_DOUBT, found, 0), count)
         words = np.bincount(doc, minlength=count)
         return np.stack([np.ones(count), np.log(toxic + 0.05), np.log((toxic + 0.05) / (words + 20))], axis=1)
 
