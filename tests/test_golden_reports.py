@@ -146,12 +146,23 @@ def test_login_lookup(spark):
     assert got == {1: 1, 2: 2, 3: None, 4: 4, 5: None, 6: None}
 
 
-def test_backfill_and_roster_gaps(golden):
+def test_backfill_and_roster_gaps(spark, golden):
     gaps = events.roster_gaps(golden, dt.date(2025, 1, 6))
     # Event 103 (division 12, inactive) has no members; nothing to add.
     assert gaps.count() == 0
-    stray = {(r["event_id"], r["person_id"]) for r in events.stray_attendance(golden).collect()}
-    assert stray == set()
+    assert events.stray_attendance(golden).count() == 0
+    # With divisions 10 and 11 invited too, people 1 to 3 are due, 3 has a row.
+    # Person 5, of division 11, is marked twice at event 101 of division 10.
+    invited = golden.event_divisions.union(spark.createDataFrame([(103, 10), (103, 11)], "a long, b long"))
+    marked = golden.event_attendance.union(
+        spark.createDataFrame([(103, 3, "I"), (101, 5, "P"), (101, 5, "A")], "a long, b long, c string"))
+    changed = golden.with_table("event_divisions", invited).with_table("event_attendance", marked)
+    gaps = events.roster_gaps(changed, dt.date(2025, 1, 6)).select("event_id", "person_id", "division_id")
+    assert sorted(map(tuple, gaps.collect())) == [(103, 1, 10), (103, 2, 10)]
+    added = events.backfill_event_rosters(changed, dt.date(2025, 1, 6))
+    assert sorted(map(tuple, added.collect())) == [(103, 1, "I"), (103, 2, "I")]
+    stray = events.stray_attendance(changed).select("event_id", "person_id", "rows", "marks")
+    assert [tuple(r) for r in stray.collect()] == [(101, 5, 2, ["A", "P"])]
 
 
 def test_resolve_identifier_tables(spark, golden):
