@@ -18,6 +18,7 @@ from clubpulse import params as P
 from clubpulse.functions.expressions import as_date, date_lit
 from clubpulse.operators import changes as C
 from clubpulse.operators import checkins, events, quality
+from clubpulse.operators.replay import replay_requests
 from clubpulse.session import checkpoint, configure
 from clubpulse.sources import requests as R
 from clubpulse.sources.schemas import SCHEMAS
@@ -161,6 +162,34 @@ def event_creation_job(spark: SparkSession, tables_dir: str, out_dir: str) -> Da
     return read_written(spark, out_dir, "outcomes")
 
 
+def request_log_replay(spark: SparkSession, tables_dir: str, out_dir: str,
+                       earlier_dir: str | None = None) -> DataFrame:
+    """Bring the club tables up to date: apply every logged change request and
+    write the new check-in, event, link and attendance tables, the rejected
+    requests and one outcome per request.
+
+    ``earlier_dir`` is the output of an earlier replay. Its tables are then
+    continued instead of those in ``tables_dir``, and the requests that they hold
+    are skipped, so a log that grows is never applied twice. An interrupted run
+    can be started again with the same arguments: it reads nothing that it
+    writes, and replaces what it wrote.
+    """
+    t, applied = _tables(spark, tables_dir), None
+    if earlier_dir:
+        for name in ("checkins", "club_events", "event_divisions", "event_attendance"):
+            t = t.with_table(name, read_written(spark, earlier_dir, name, SCHEMAS[name]))
+        applied = read_written(spark, earlier_dir, "applied_requests")
+    replay = replay_requests(t, applied=applied)
+    for name, table in replay.tables.items():
+        write_table(table, out_dir, name)
+    write_table(replay.rejected, out_dir, "quarantine")
+    write_table(replay.outcomes, out_dir, "outcomes")
+    outcomes = read_written(spark, out_dir, "outcomes")
+    held = outcomes.select("request_id")
+    write_table(held if applied is None else held.unionByName(applied), out_dir, "applied_requests")
+    return outcomes
+
+
 ROSTER_TABLES = ("club_events", "event_divisions", "memberships", "people", "event_attendance")
 
 

@@ -41,6 +41,10 @@ def event_creation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.event_creation_job(spark, tables_dir, scratch_path(spark, "event_creation"))
 
 
+def request_log_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.request_log_replay(spark, tables_dir, scratch_path(spark, "replay"))
+
+
 def backfill_event_rosters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill a curated copy of the tables (the raw folder stays read-only)."""
     curated = scratch_path(spark, "curated")

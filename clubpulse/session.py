@@ -10,12 +10,13 @@ from pyspark.sql import SparkSession
 # Settings every job assumes: wall-clock times are read without a zone, so the
 # session zone is pinned to UTC; AQE re-plans joins and coalesces partitions at
 # run time and splits skewed join partitions (one person can hold a tenth of
-# all check-ins).
+# all check-ins). A JSON body may repeat a key; the last value counts.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -20,7 +20,7 @@ from clubpulse.streaming.sources import (
     completed_batches, read_batches, read_stream, write_batch)
 
 WEEKLY_SCHEMA = "person_id BIGINT, activity_id BIGINT, week_id INT, checkins BIGINT, last_ts TIMESTAMP_NTZ"
-HOURLY_SCHEMA = "club_id BIGINT, window_start TIMESTAMP_NTZ, checkins BIGINT, people BIGINT"
+HOURLY_SCHEMA = "club_id bigint, window_start timestamp_ntz, person_id bigint, checkins bigint"
 
 
 def _start(df: DataFrame, out_dir: str, once: bool, schema: str, keys: list[str],
@@ -68,7 +68,7 @@ def _latest(spark: SparkSession, out_dir: str, schema: str, keys: list[str],
 
 
 WEEKLY_KEYS = ["person_id", "activity_id", "week_id"]
-HOURLY_KEYS = ["club_id", "window_start"]
+HOURLY_KEYS = ["club_id", "window_start", "person_id"]
 
 
 def start_live_weekly_checkin_counts(spark: SparkSession, source_dir: str, out_dir: str,
@@ -89,22 +89,23 @@ def live_weekly_checkin_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_live_club_hourly_checkins(spark: SparkSession, source_dir: str, out_dir: str,
                                     once: bool = True, compact_every: int = 100,
                                     **read_opts) -> StreamingQuery:
-    """Per club and clock hour: live check-ins and distinct people.
+    """Per club, clock hour and person: live check-ins.
 
-    The distinct people of a club-hour are kept as a set in the aggregation
-    state, which is bounded by the people of one club in one hour.
+    A state row holds one number, however many people a club has; people are
+    counted when the result is read.
     """
     hourly = (read_stream(spark, source_dir, "checkins", **read_opts).filter(live())
-              .groupBy("club_id", F.window("ts", "1 hour").alias("w"))
-              .agg(F.count("*").alias("checkins"),
-                   F.size(F.collect_set("person_id")).cast("long").alias("people"))
-              .select("club_id", F.col("w.start").alias("window_start"), "checkins", "people"))
+              .groupBy("club_id", F.window("ts", "1 hour").alias("w"), "person_id")
+              .agg(F.count("*").alias("checkins"))
+              .select("club_id", F.col("w.start").alias("window_start"), "person_id", "checkins"))
     return _start(hourly, out_dir, once, HOURLY_SCHEMA, HOURLY_KEYS, compact_every)
 
 
 def live_club_hourly_checkins(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current hourly counts maintained by the stream writing to ``out_dir``."""
-    return _latest(spark, out_dir, HOURLY_SCHEMA, HOURLY_KEYS)
+    """Current check-ins and people per club and clock hour, from the counts
+    maintained by the stream writing to ``out_dir``."""
+    return (_latest(spark, out_dir, HOURLY_SCHEMA, HOURLY_KEYS).groupBy("club_id", "window_start")
+            .agg(F.sum("checkins").alias("checkins"), F.count("*").alias("people")))
 
 
 def start_request_dedup(spark: SparkSession, source_dir: str, out_dir: str, once: bool = True,

@@ -44,6 +44,11 @@ def present(v):
     return v not in (None, 0, "")
 
 
+def given(v):
+    """The text of a value that is not missing."""
+    return text(v) if present(v) else None
+
+
 def iso_utc(s):
     if not isinstance(s, str) or not ISO.match(s):
         return None
@@ -77,8 +82,7 @@ def checkin_changes(requests, checkins):
         cid = to_id(body.get("checkin_id"))
         if cid is not None and cid > 0:
             if cid in table:
-                status = text(body.get("status"))
-                table[cid]["status"] = status if status not in (None, "") else "B"
+                table[cid]["status"] = given(body.get("status")) or "B"
                 out[rid] = ("updated", None, cid)
             else:
                 out[rid] = ("not_found", None, cid)
@@ -88,7 +92,7 @@ def checkin_changes(requests, checkins):
             if not present(to_id(body.get(key))):
                 reason = f"missing {key}"
                 break
-        ts_text = text(body.get("ts"))
+        ts_text = given(body.get("ts"))
         if reason is None and ts_text in (None, ""):
             reason = "missing ts"
         ts = iso_utc(ts_text) if reason is None else None
@@ -98,10 +102,9 @@ def checkin_changes(requests, checkins):
             out[rid] = ("rejected", reason, None)
             continue
         next_id += 1
-        note = text(body.get("note"))
         table[next_id] = {"checkin_id": next_id, "activity_id": to_id(body["activity_id"]),
                           "club_id": to_id(body["club_id"]), "person_id": to_id(body["person_id"]),
-                          "ts": ts, "note": None if note == "" else note, "status": "A"}
+                          "ts": ts, "note": given(body.get("note")), "status": "A"}
         out[rid] = ("inserted", None, next_id)
     return out, table
 
@@ -115,7 +118,7 @@ def attendance_marks(requests, attendance):
         if body is None:
             out[rid] = ("rejected", "unparseable", 0)
             continue
-        ev, person, mark = to_id(body.get("event_id")), to_id(body.get("person_id")), text(body.get("mark"))
+        ev, person, mark = to_id(body.get("event_id")), to_id(body.get("person_id")), given(body.get("mark"))
         reason = ("missing event_id" if not present(ev) else "missing person_id"
                   if not present(person) else "missing mark" if mark in (None, "") else None)
         if reason:
@@ -137,7 +140,7 @@ def event_status(requests, events):
         if body is None:
             out[rid] = ["rejected", "unparseable", None, None]
             continue
-        ev, status = to_id(body.get("event_id")), text(body.get("status"))
+        ev, status = to_id(body.get("event_id")), given(body.get("status"))
         ev = ev if present(ev) else None
         reason = ("missing event_id" if ev is None else "missing status"
                   if status in (None, "") else "bad status"
@@ -188,9 +191,7 @@ def create_events(requests, events, memberships, people):
         if not isinstance(ids, list):
             out[rid] = ("rejected", "missing division_ids", None, 0, 0)
             continue
-        date_text, time_text = text(body.get("date")), text(body.get("time"))
-        date_text = None if date_text == "" else date_text
-        time_text = None if time_text == "" else time_text
+        date_text, time_text = given(body.get("date")), given(body.get("time"))
         day = _valid_date(date_text) if date_text is not None else None
         clock = _valid_time(time_text) if time_text is not None else None
         if (date_text is not None and day is None) or (time_text is not None and clock is None):
@@ -209,3 +210,39 @@ def create_events(requests, events, memberships, people):
         invited += [(next_id, p, "I") for p in sorted(people_in)]
         out[rid] = ("inserted", None, next_id, len(divisions), len(people_in))
     return out, new_events, links, invited
+
+
+def replay(requests, checkins, events, links, attendance, memberships, people):
+    """All routes in one pass: each request meets the tables as the ones below it
+    left them. Returns (route, outcome, reason, target, rows) per request and the
+    tables."""
+    steps = {"/actividad_asistencia", "/evento_asistencia", "/nuevo_evento", "/evento_estado"}
+    links, out = list(links), {}
+    for r in sorted({r["request_id"]: r for r in requests if r["route"] in steps}.values(), key=lambda r: r["request_id"]):
+        rid, route = r["request_id"], r["route"]
+        target, rows = None, 0
+        if route == "/actividad_asistencia":
+            done, table = checkin_changes([r], checkins)
+            checkins = list(table.values())
+            outcome, reason, target = done[rid]
+            rows = 1
+        elif route == "/evento_asistencia":
+            done, attendance = attendance_marks([r], attendance)
+            outcome, reason, rows = done[rid]
+            target = to_id((parse(r["body"]) or {}).get("event_id"))
+        elif route == "/evento_estado":
+            done, table = event_status([r], events)
+            events = list(table.values())
+            outcome, reason, target, _ = done[rid]
+            rows = 1
+        else:
+            done, new, linked, invited = create_events([r], events, memberships, people)
+            outcome, reason, target, *counts = done[rid]
+            rows = 1 + sum(counts)
+            events = events + [dict(zip(("event_id", "ts", "kind", "subkind", "note", "status"), e)) for e in new]
+            links += linked
+            attendance = attendance + [dict(zip(("event_id", "person_id", "mark"), a)) for a in invited]
+        if outcome in ("rejected", "not_found"):
+            target, rows = None, 0
+        out[rid] = (route, outcome, reason, target, rows)
+    return out, checkins, events, links, attendance

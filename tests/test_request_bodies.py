@@ -15,7 +15,7 @@ from clubpulse.sources.schemas import SCHEMAS
 @pytest.mark.parametrize(("body", "parsed"), [
     ('{"a":1}', True), ('{"a":1}\n', True), (' {"a":{"b":[1]}} ', True), ("{}", True),
     ('{"a":1}}', False), ('{"a":1} x}', False), ("{'a':1}", False), ('{"a":1},{"b":2}', False), ('{"a":1},null', False),
-    ("[1]", False), ('{"a":1,"a":2}', False), ('{"a":', False), ("", False), (None, False)])
+    ("[1]", False), ('{"a":1,"a":2}', True), ('{"a":', False), ("", False), (None, False)])
 def test_only_whole_objects_parse(spark, body, parsed):
     row = spark.createDataFrame([(body,)], "body string").select(R.is_json_object("body")).first()
     assert row[0] is parsed
@@ -26,7 +26,19 @@ def test_fields_of_marks_and_checkins(spark):
               '{"event_id": "x", "person_id": null, "mark": "0"}']
     log = spark.createDataFrame([(i, None, R.MARK, b) for i, b in enumerate(bodies)], SCHEMAS["api_requests"])
     found = R.route_requests(log, R.MARK).orderBy("request_id").select("event_id", "person_id", "mark").collect()
-    assert [tuple(r) for r in found] == [(5, 7, "P"), (None, 7, None), (None, None, "0")]
+    assert [tuple(r) for r in found] == [(5, 7, "P"), (None, 7, "0"), (None, None, "0")]
+    # The feed keeps the number 0; for a change request it means no mark.
+    present = R.route_requests(log, R.MARK).orderBy("request_id").select(R.present_text("mark")).collect()
+    assert [r[0] for r in present] == ["P", None, "0"]
+
+
+def test_the_last_value_of_a_repeated_key_counts(spark):
+    bodies = [(1, R.MARK, '{"event_id": 1, "mark": "A", "event_id": 2, "mark": "P"}'),
+              (2, R.NEW_EVENT, '{"division_ids": [1], "division_ids": [2, "3"]}')]
+    log = spark.createDataFrame([(i, None, route, b) for i, route, b in bodies], SCHEMAS["api_requests"])
+    mark = R.route_requests(log, R.MARK).first()
+    assert (mark.event_id, mark.mark, mark.fields) == (2, "P", 2)
+    assert R.route_requests(log, R.NEW_EVENT).first().division_ids == [2, 3]
 
 
 @pytest.mark.parametrize(("text", "time"), [
