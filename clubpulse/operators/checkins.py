@@ -50,6 +50,14 @@ def week_label(monday: str = "monday"):
 # --------------------------------------------------------------------------
 # Player activity and search.
 
+def activity_totals(t: ClubTables, activity_id: int, as_of) -> DataFrame:
+    """Per person with live check-ins of the activity: how many fall in the ISO
+    week of ``as_of``, and the latest ever."""
+    week = _iso_week_number(as_date(as_of))
+    return (live_checkins(t, activity_id=activity_id).groupBy("person_id")
+            .agg(F.count_if(iso_week_id("ts") == week).alias("week_checkins"), F.max("ts").alias("last_checkin")))
+
+
 def player_activity(t: ClubTables, activity_id: int, as_of, club_id=None, discipline_id=None,
                     division_ids=None, search: str | None = None) -> DataFrame:
     """Each player membership with this ISO week's live check-ins of the activity
@@ -66,11 +74,7 @@ def player_activity(t: ClubTables, activity_id: int, as_of, club_id=None, discip
         # A backslash stands for itself, not for an escape.
         pattern = F.concat(F.lit("%"), fold(F.lit(search.replace("\\", "\\\\"))), F.lit("%"))
         base = base.filter(F.like(fold("name"), pattern) | F.like(fold("nickname"), pattern))
-    week = _iso_week_number(as_of)
-    stats = (live_checkins(t, activity_id=activity_id)
-             .groupBy("person_id")
-             .agg(F.count_if(iso_week_id("ts") == week).alias("week_checkins"),
-                  F.max("ts").alias("last_checkin")))
+    stats = activity_totals(t, activity_id, as_of)
     roles = t.roles.select("role_id", F.col("name").alias("role"))
     return (base.join(stats, "person_id", "left")
             .join(roles, "role_id", "left")

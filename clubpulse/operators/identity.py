@@ -77,6 +77,30 @@ def resolve_logins(t: ClubTables, api_requests: DataFrame | None = None) -> Data
     return _resolve(t, reqs, ["request_id"], PERSON_DETAILS)
 
 
+# How long a session lasts, by the type of the login that opened it.
+SESSION_HOURS = {"N": 18, "G": 1}
+
+
+def change_audit(t: ClubTables) -> DataFrame:
+    """Who sent each logged change request: the person behind the login that
+    opened its session, and whether the session was still valid when the request
+    came. Requests without a session, or whose session no known person opened,
+    name nobody."""
+    log = t.api_requests
+    logins = R.route_requests(log, R.LOGIN).filter("parsed").select(
+        F.col("request_id").alias("session_id"), F.col("received_at").alias("login_at"), "type", "identifier")
+    opened = (_resolve(t, logins, ["session_id", "login_at", "type"], ("person_id",)).filter("found")
+              .drop("identifier", "found"))
+    changes = R.distinct_requests(log.filter(F.col("route").isin(*R.CHANGE_ROUTES)).select(
+        "request_id", "received_at", "route"))
+    hours = F.create_map(*[F.lit(x) for pair in SESSION_HOURS.items() for x in pair])[F.col("type")]
+    over = F.col("received_at") >= F.col("login_at") + F.make_dt_interval(hours=hours)
+    return (changes.join(t.table("request_sessions"), "request_id", "left").join(opened, "session_id", "left")
+            .select("request_id", "route", "session_id",
+                    F.when(F.col("session_id").isNull(), "none").when(F.col("person_id").isNull(), "unknown")
+                    .when(over, "expired").otherwise("valid").alias("access"), "person_id", "login_at"))
+
+
 def identifier_collisions(t: ClubTables) -> DataFrame:
     """Folded identifier values held by two or more people, with the lowest id
     (the one a lookup returns), all ids and the columns they occur in."""
@@ -183,3 +207,20 @@ SELECT r.request_id, r.identifier, m.pid IS NOT NULL AS found, p.person_id, p.na
        p.username, p.nickname, p.color, p.photo, p.user_type
 FROM r LEFT JOIN m ON m.request_id = r.request_id LEFT JOIN people p ON p.person_id = m.pid
 """
+
+CHANGE_AUDIT_SQL = f"""
+WITH login AS ({LOGIN_LOOKUP_SQL}),
+l AS (
+  SELECT request_id, any_value(received_at) AS login_at, any_value(json_extract_string(body, '$.type')) AS type
+  FROM api_requests WHERE request_id IN (SELECT request_id FROM login WHERE found) GROUP BY request_id
+), c AS (
+  SELECT request_id, any_value(route) AS route, any_value(received_at) AS received_at FROM api_requests
+  WHERE route IN ('/actividad_asistencia', '/evento_asistencia', '/nuevo_evento', '/evento_estado') GROUP BY request_id
+)
+SELECT c.request_id, c.route, s.session_id,
+       CASE WHEN s.session_id IS NULL THEN 'none' WHEN l.request_id IS NULL THEN 'unknown'
+            WHEN c.received_at >= l.login_at + CASE l.type WHEN 'N' THEN INTERVAL 18 HOUR ELSE INTERVAL 1 HOUR END
+            THEN 'expired' ELSE 'valid' END AS access, login.person_id, l.login_at
+FROM c LEFT JOIN request_sessions s ON s.request_id = c.request_id
+LEFT JOIN l ON l.request_id = s.session_id LEFT JOIN login ON login.request_id = l.request_id
+"""

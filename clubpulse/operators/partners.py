@@ -6,7 +6,8 @@ time slot (slot length = the window) holding the slot's earliest and latest
 time. Two people can only be within the window in the same or adjacent
 slots, and for adjacent slots the closest pair of times is the later slot's
 earliest against the earlier slot's latest, so an equi-join on the slot key
-is exact and never compares check-ins hours apart. People with fewer
+is exact and never compares check-ins hours apart. A slot with thousands of
+people is dealt to several tasks. People with fewer
 training days than the threshold are dropped first, which is also exact.
 """
 
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubpulse.functions.expressions import live
+from clubpulse.functions.joins import dealt_join
 from clubpulse.sources.tables import ClubTables
 
 
@@ -42,12 +44,11 @@ def training_partners(t: ClubTables, window_minutes: int = 30, min_days: int = 5
          .select(F.col("person_id").alias("person_b"), "club_id", "activity_id", "day",
                  (F.col("slot") - F.col("offset")).alias("slot"), "offset",
                  F.col("first_ts").alias("b_first"), F.col("last_ts").alias("b_last")))
-    limit = w * 60
+    window = F.make_dt_interval(mins=F.lit(w))
     close = (F.when(F.col("offset") == 0, F.lit(True))
-             .when(F.col("offset") == 1,
-                   F.timestamp_diff("SECOND", "a_last", "b_first") <= limit)
-             .otherwise(F.timestamp_diff("SECOND", "b_last", "a_first") <= limit))
-    shared = (a.join(b, ["club_id", "activity_id", "day", "slot"])
+             .when(F.col("offset") == 1, F.col("b_first") <= F.col("a_last") + window)
+             .otherwise(F.col("a_first") <= F.col("b_last") + window))
+    shared = (dealt_join(a, b, ["club_id", "activity_id", "day", "slot"], "person_a", "person_b")
               .filter((F.col("person_a") < F.col("person_b")) & close)
               .select("person_a", "person_b", "club_id", "activity_id", "day").distinct())
     return (shared.groupBy("person_a", "person_b", "club_id", "activity_id")

@@ -46,7 +46,7 @@ def duplicate_checkins(t: ClubTables, window_seconds: int = 60) -> DataFrame:
             .withColumn("previous_ts", F.lag("ts").over(order))
             .filter(~F.col("carried") & F.col("previous_id").isNotNull())
             .withColumn("gap_seconds", F.timestamp_diff("SECOND", "previous_ts", "ts"))
-            .filter(F.col("gap_seconds") <= int(window_seconds))
+            .filter(F.col("ts") <= F.col("previous_ts") + F.make_dt_interval(secs=F.lit(int(window_seconds))))
             .select("checkin_id", "previous_id", *keys, "gap_seconds"))
 
 
@@ -79,7 +79,7 @@ def late_checkins(t: ClubTables, lag_hours: int = 24, slice_size: int = ID_SLICE
             .join(prefix, "slice")
             .withColumn("prior_max", F.greatest("in_slice", "earlier_max"))
             .filter(F.col("prior_max").isNotNull()
-                    & (F.timestamp_diff("SECOND", "ts", "prior_max") > int(lag_hours) * 3600))
+                    & (F.col("ts") + F.make_dt_interval(hours=F.lit(int(lag_hours))) < F.col("prior_max")))
             .select("checkin_id", "ts", "prior_max",
                     F.floor(F.timestamp_diff("SECOND", "ts", "prior_max") / 3600)
                     .cast("long").alias("delay_hours")))
@@ -225,12 +225,30 @@ CLUB_TABLES = ("codes", "clubs", "divisions", "bridges", "people", "memberships"
                "event_attendance")
 
 
+# Columns that copies of a row share, whatever else they hold.
+KEYS = {"codes": ("code_type", "code_id"), "bridges": ("link_type", "from_id", "to_id"),
+        "memberships": ("person_id", "division_id", "role_id"), "club_members": ("club_id", "person_id"),
+        "event_divisions": ("event_id", "division_id"), "event_attendance": ("event_id", "person_id"),
+        "clubs": ("club_id",), "divisions": ("division_id",), "people": ("person_id",),
+        "checkins": ("checkin_id",), "club_events": ("event_id",)}
+
+
 def table_health(t: ClubTables, tables=CLUB_TABLES) -> DataFrame:
     """Per table: rows read, repeated rows (rows minus distinct rows) and rows
-    with at least one non-null reference id naming no parent row."""
+    with at least one non-null reference id naming no parent row.
+
+    Rows are copies if their keys and two hashes of all their columns agree, so
+    notes and other long texts are read but not moved.
+    """
     parts = []
     for name in tables:
         df = t.table(name)
+        # Hashes pass over NULLs, so where they are counts too.
+        content = [*df.columns, *[F.col(c).isNull() for c in df.columns]]
+        refs = {column for table, column, *_ in REFERENCES if table == name}
+        cols = [*KEYS[name], "_hash", "_other"]
+        df = df.select(*dict.fromkeys([*KEYS[name], *sorted(refs)]), F.xxhash64(*content).alias("_hash"),
+                       F.hash(*content).alias("_other"))
         flags = []
         for table, column, parent, key, code_type in REFERENCES:
             if table != name:
@@ -244,7 +262,6 @@ def table_health(t: ClubTables, tables=CLUB_TABLES) -> DataFrame:
         dangling = F.lit(False)
         for f in flags:
             dangling = dangling | f
-        cols = t.table(name).columns
         grouped = (df.groupBy(*cols)
                    .agg(F.count("*").alias("n"), F.count_if(dangling).alias("d")))
         parts.append(grouped.agg(

@@ -21,8 +21,6 @@ from clubpulse.session import checkpoint
 from clubpulse.sources import requests as R
 from clubpulse.sources.tables import ClubTables
 
-CHANGE_ROUTES = (R.CHECKIN, R.MARK, R.NEW_EVENT, R.EVENT_STATUS)
-
 
 class Replay(NamedTuple):
     """One outcome per request, the rejected requests and the tables as the
@@ -48,7 +46,7 @@ def replay_requests(t: ClubTables, api_requests: DataFrame | None = None,
     hold from an earlier replay; they are skipped. Requests whose bodies are
     odd are rejected with a reason, as the single change jobs do.
     """
-    log = (t.api_requests if api_requests is None else api_requests).filter(F.col("route").isin(*CHANGE_ROUTES))
+    log = (t.api_requests if api_requests is None else api_requests).filter(F.col("route").isin(*R.CHANGE_ROUTES))
     if applied is not None:
         log = log.join(applied.select("request_id"), "request_id", "left_anti")
     log = checkpoint(R.parsed_requests(log))

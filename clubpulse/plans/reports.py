@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clubpulse import params as P
 from clubpulse.operators import (
-    approx, catalog, checkins, events, history, identity, models, partners, profiles, quality)
+    approx, catalog, checkins, events, history, identity, models, partners, planning, profiles, quality, season)
 from clubpulse.sources import requests
 from clubpulse.session import configure
 from clubpulse.sources.tables import ClubTables
@@ -296,3 +296,26 @@ def event_presence_by_kind(spark, tables_dir) -> DataFrame:
 
 def staff_weekly_checkins(spark, tables_dir) -> DataFrame:
     return checkins.staff_weekly_checkins(tables(spark, tables_dir))
+
+
+# Events in context: rosters of their own day, clashes, team sheets, the season.
+def event_eligibility(spark, tables_dir) -> DataFrame:
+    return history.event_eligibility(tables(spark, tables_dir))
+
+
+def event_clashes(spark, tables_dir) -> DataFrame:
+    return planning.event_clashes(tables(spark, tables_dir), P.report_date(spark))
+
+
+def team_selection_sheets(spark, tables_dir) -> DataFrame:
+    """Sheets for the events from the report date on."""
+    as_of = P.report_date(spark)
+    return planning.team_selection_sheets(tables(spark, tables_dir), P.ACTIVITY_ID, as_of, as_of, P.EVENT_RANGE_END)
+
+
+def season_report(spark, tables_dir) -> DataFrame:
+    return season.season_report(tables(spark, tables_dir), P.DAY_RANGE_START, P.DAY_RANGE_END)
+
+
+def change_audit(spark, tables_dir) -> DataFrame:
+    return identity.change_audit(tables(spark, tables_dir))

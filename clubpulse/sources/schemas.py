@@ -33,6 +33,7 @@ _DDL = {
         "change_id BIGINT, changed_at TIMESTAMP_NTZ, person_id BIGINT, division_id BIGINT, "
         "role_id BIGINT, status STRING"
     ),
+    "request_sessions": "request_id BIGINT, session_id BIGINT",
 }
 
 TABLE_NAMES = tuple(_DDL)

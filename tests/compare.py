@@ -11,7 +11,8 @@ from collections import Counter
 import duckdb
 
 TABLES = ("codes", "clubs", "divisions", "bridges", "people", "memberships", "club_members",
-          "checkins", "club_events", "event_divisions", "event_attendance", "api_requests", "membership_changes")
+          "checkins", "club_events", "event_divisions", "event_attendance", "api_requests", "membership_changes",
+          "request_sessions")
 
 
 def norm(v):
