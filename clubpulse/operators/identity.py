@@ -101,17 +101,27 @@ def change_audit(t: ClubTables) -> DataFrame:
                     .when(over, "expired").otherwise("valid").alias("access"), "person_id", "login_at"))
 
 
-def identifier_collisions(t: ClubTables) -> DataFrame:
+# People listed in one row; a value that more share has several rows.
+LISTED_PEOPLE = 50_000
+
+
+def identifier_collisions(t: ClubTables, listed: int = LISTED_PEOPLE) -> DataFrame:
     """Folded identifier values held by two or more people, with the lowest id
-    (the one a lookup returns), all ids and the columns they occur in."""
-    values = identifier_values(t.people).distinct()
-    return (values.groupBy("value")
-            .agg(F.count_distinct("person_id").alias("people"),
-                 F.min("person_id").alias("winner"),
-                 F.array_sort(F.collect_set("person_id")).alias("person_ids"),
-                 F.array_sort(F.collect_set("source")).alias("sources"))
-            .filter(F.col("people") >= 2)
-            .withColumnRenamed("value", "identifier"))
+    (the one a lookup returns), all ids and the columns they occur in.
+
+    A placeholder that more than ``listed`` people share has its ids in several
+    rows, told apart by ``part``: each covers a range of ``listed`` ids.
+    """
+    values = identifier_values(t.people)
+    shared = (values.groupBy("value")
+              .agg(F.count_distinct("person_id").alias("people"), F.min("person_id").alias("winner"),
+                   F.array_sort(F.collect_set("source")).alias("sources"))
+              .filter(F.col("people") >= 2))
+    part = F.when(F.col("people") > listed, F.floor(F.col("person_id") / listed)).otherwise(0).cast("long")
+    return (values.select("value", "person_id").distinct().join(shared, "value")
+            .groupBy(F.col("value").alias("identifier"), "people", "winner", "sources", part.alias("part"))
+            .agg(F.array_sort(F.collect_list("person_id")).alias("person_ids"))
+            .select("identifier", "people", "winner", "person_ids", "sources", "part"))
 
 
 IDENTIFIER_COLLISIONS_SQL = """
@@ -123,7 +133,8 @@ WITH v AS (
   ) WHERE value IS NOT NULL AND value <> ''
 )
 SELECT value AS identifier, count(DISTINCT person_id) AS people, min(person_id) AS winner,
-       list_sort(list(DISTINCT person_id)) AS person_ids, list_sort(list(DISTINCT source)) AS sources
+       list_sort(list(DISTINCT person_id)) AS person_ids, list_sort(list(DISTINCT source)) AS sources,
+       CAST(0 AS BIGINT) AS part
 FROM v GROUP BY value HAVING count(DISTINCT person_id) >= 2
 """
 

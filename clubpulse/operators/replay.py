@@ -24,10 +24,18 @@ from clubpulse.sources.tables import ClubTables
 
 class Replay(NamedTuple):
     """One outcome per request, the rejected requests and the tables as the
-    requests leave them."""
+    requests leave them.
+
+    ``changes`` tells how they came about: for each table with updates its name,
+    the rows added, each with the request ``since`` which it exists, the accepted
+    updates with their ``seq``, the key columns and the column updated. ``links``
+    are the event links added, with ``since``.
+    """
     outcomes: DataFrame
     rejected: DataFrame
     tables: dict[str, DataFrame]
+    changes: list[tuple[str, DataFrame, DataFrame, tuple[str, ...], str]]
+    links: DataFrame
 
 
 def _outcomes(result: DataFrame, route: str, target: Column | str, rows: Column) -> DataFrame:
@@ -58,7 +66,10 @@ def replay_requests(t: ClubTables, api_requests: DataFrame | None = None,
 
     checkins = C.apply_checkin_changes(t, log)
     marks = C.apply_attendance_marks(t, log, invited)
-    statuses = C.apply_event_status(t, log, created.events.join(since, "event_id"))
+    events = created.events.join(since, "event_id")
+    statuses = C.apply_event_status(t, log, events)
+    inserted_by = checkins.outcomes.where("outcome = 'inserted'").select("checkin_id", F.col("request_id").alias("since"))
+    new_checkins = checkins.inserted.join(inserted_by, "checkin_id")
     one = F.lit(1)
     # A mark's event is in its request, not in its outcome.
     marked = marks.outcomes.join(marks.updates.select(F.col("seq").alias("request_id"), "event_id"), "request_id", "left")
@@ -70,4 +81,59 @@ def replay_requests(t: ClubTables, api_requests: DataFrame | None = None,
                 .unionByName(statuses.rejected))
     return Replay(outcomes, rejected, {
         "checkins": checkins.table, "club_events": statuses.table,
-        "event_divisions": t.event_divisions.unionByName(created.links), "event_attendance": marks.table})
+        "event_divisions": t.event_divisions.unionByName(created.links), "event_attendance": marks.table}, [
+            ("checkins", new_checkins, checkins.updates, ("checkin_id",), "status"),
+            ("club_events", events, statuses.updates, ("event_id",), "status"),
+            ("event_attendance", invited, marks.updates, ("event_id", "person_id"), "mark")],
+        created.links.join(since, "event_id"))
+
+
+class Correction(NamedTuple):
+    """The rows that refused requests changed, and the tables without these changes."""
+    differences: DataFrame
+    tables: dict[str, DataFrame]
+
+
+def undo_requests(t: ClubTables, refused: DataFrame, api_requests: DataFrame | None = None) -> Correction:
+    """Take back what the requests in ``refused`` (column ``request_id``) changed,
+    as if they had never been applied, and keep everything else.
+
+    What the log did is known from one replay as rows added and updates accepted,
+    each with its request. Leaving out those of refused requests gives the
+    corrected tables; new rows keep the ids of the full replay. Only keys that a
+    refused request touched are compared.
+
+    ``differences`` names them: 'removed' rows exist in the full replay only, for
+    'restored' ones the status, or the mark of any repeated row, differs.
+    """
+    replay = replay_requests(t, api_requests)
+    refused = refused.select(F.col("request_id").alias("seq"), F.lit(True).alias("refused")).distinct()
+    differences, tables = None, {}
+    for name, added, updates, keys, value in replay.changes:
+        after = added.join(refused.withColumnRenamed("seq", "since"), "since", "left")
+        accepted = updates.join(refused, "seq", "left")
+        valid = F.col("refused").isNull()
+        last = accepted.groupBy(*keys).agg(
+            F.max_by(value, "seq").alias("_full"), F.max("seq").alias("_full_seq"),
+            F.max_by(F.when(valid, F.col(value)), F.when(valid, F.col("seq"))).alias("_kept"),
+            F.max(F.when(valid, F.col("seq"))).alias("_kept_seq"))
+        table = t.table(name)
+        known = table.withColumn("since", F.lit(None).cast("long")).withColumn("refused", F.lit(None).cast("boolean"))
+        rows = known.unionByName(after).join(last, list(keys), "left")
+
+        def final(which: str, value: str = value) -> Column:
+            seen = F.col(f"{which}_seq").isNotNull() & (F.col("since").isNull() | (F.col("since") < F.col(f"{which}_seq")))
+            return F.when(seen, F.col(which)).otherwise(F.col(value))
+
+        tables[name] = rows.where(valid).withColumn(value, final("_kept")).select(*table.columns)
+        person = F.col("person_id") if "person_id" in keys else F.lit(None).cast("long")
+        found = (rows.groupBy(F.col(keys[0]).alias("id"), person.alias("person_id"))
+                 .agg(F.every(F.col("refused").isNotNull()).alias("gone"),
+                      F.bool_or(valid & ~final("_full").eqNullSafe(final("_kept"))).alias("differs"))
+                 .where("gone OR differs")
+                 .select(F.lit(name).alias("table_name"), "id", "person_id",
+                         F.when(F.col("gone"), "removed").otherwise("restored").alias("action")))
+        differences = found if differences is None else differences.unionByName(found)
+    links = replay.links.join(refused.withColumnRenamed("seq", "since"), "since", "left_anti")
+    tables["event_divisions"] = t.event_divisions.unionByName(links.select("event_id", "division_id"))
+    return Correction(differences, tables)

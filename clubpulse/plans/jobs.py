@@ -18,7 +18,8 @@ from clubpulse import params as P
 from clubpulse.functions.expressions import as_date, date_lit
 from clubpulse.operators import changes as C
 from clubpulse.operators import checkins, events, quality
-from clubpulse.operators.replay import replay_requests
+from clubpulse.operators.identity import change_audit
+from clubpulse.operators.replay import replay_requests, undo_requests
 from clubpulse.session import checkpoint, configure
 from clubpulse.sources import requests as R
 from clubpulse.sources.schemas import SCHEMAS
@@ -190,6 +191,19 @@ def request_log_replay(spark: SparkSession, tables_dir: str, out_dir: str,
     return outcomes
 
 
+def undo_refused_changes(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Take back what logged requests without a valid session changed. Writes the
+    corrected check-in, event, link and attendance tables and a list of the rows
+    that differ from a replay of the whole log, which it returns."""
+    t = _tables(spark, tables_dir)
+    refused = checkpoint(change_audit(t).where("access != 'valid'").select("request_id"))
+    correction = undo_requests(t, refused)
+    for name, table in correction.tables.items():
+        write_table(table, out_dir, name)
+    write_table(correction.differences, out_dir, "differences")
+    return read_written(spark, out_dir, "differences")
+
+
 ROSTER_TABLES = ("club_events", "event_divisions", "memberships", "people", "event_attendance")
 
 

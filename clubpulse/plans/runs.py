@@ -45,6 +45,10 @@ def request_log_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.request_log_replay(spark, tables_dir, scratch_path(spark, "replay"))
 
 
+def undo_refused_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.undo_refused_changes(spark, tables_dir, scratch_path(spark, "undone"))
+
+
 def backfill_event_rosters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill a curated copy of the tables (the raw folder stays read-only)."""
     curated = scratch_path(spark, "curated")

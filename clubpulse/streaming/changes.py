@@ -119,6 +119,12 @@ def compact(spark: SparkSession, feed: ChangeFeed, out_dir: str, batch_id: int)
     write_batch(updates, f"{out_dir}/merged_updates", batch_id)
 
 
+def _highest_id(spark: SparkSession, out_dir: str, before: int) -> int | None:
+    """The highest id in the maintained table after the batch preceding ``before``."""
+    done = [k for k in completed_batches(spark, f"{out_dir}/highest_id") if k < before]
+    return spark.read.parquet(f"{out_dir}/highest_id/batch={max(done)}").first()[0] if done else None
+
+
 def start_change_stream(spark: SparkSession, feed: ChangeFeed, base: ClubTables,
                         source_dir: str, out_dir: str, once: bool = True,
                         compact_every: int = 100, **read_opts) -> StreamingQuery:
@@ -128,8 +134,8 @@ def start_change_stream(spark: SparkSession, feed: ChangeFeed, base: ClubTables,
                 .dropDuplicates(["request_id"]))
     outcome_cols = [c.split()[0] for c in feed.outcome_schema.split(", ")]
     id_col = feed.keys[0]
-    # Highest id of the base table, read once; later ids come from the
-    # appended rows, so no micro-batch rescans the whole table for it.
+    # Highest id of the base table, read once; each batch notes the highest id
+    # after it, so none reads the table or earlier inserts again.
     base_max = (base.table(feed.table).agg(F.max(id_col)).first()[0] or 0
                 if feed.insert_schema else None)
 
@@ -141,11 +147,8 @@ def start_change_stream(spark: SparkSession, feed: ChangeFeed, base: ClubTables,
             table = current_table(spark, feed, base, out_dir, before=batch_id)
             tables = base.with_table(feed.table, table)
             if feed.insert_schema:
-                appended = read_batches(spark, f"{out_dir}/inserted", feed.insert_schema,
-                                        before=batch_id)
-                id_base = F.greatest(F.lit(base_max).cast("long"),
-                                     F.coalesce(appended.agg(F.max(id_col)).scalar(),
-                                                F.lit(0).cast("long")))
+                highest = _highest_id(spark, out_dir, batch_id)
+                id_base = F.lit(base_max if highest is None else highest).cast("long")
                 result = feed.apply(tables, batch, id_base=id_base)
             else:
                 result = feed.apply(tables, batch)
@@ -157,6 +160,8 @@ def start_change_stream(spark: SparkSession, feed: ChangeFeed, base: ClubTables,
             write_batch(result.updates, f"{out_dir}/updates", batch_id)
             if result.inserted is not None:
                 write_batch(result.inserted, f"{out_dir}/inserted", batch_id)
+                write_batch(result.inserted.agg(F.coalesce(F.max(id_col), id_base).alias("highest")),
+                            f"{out_dir}/highest_id", batch_id)
             write_batch(result.rejected, f"{out_dir}/quarantine", batch_id)
         finally:
             batch.unpersist()

@@ -246,3 +246,30 @@ def replay(requests, checkins, events, links, attendance, memberships, people):
             target, rows = None, 0
         out[rid] = (route, outcome, reason, target, rows)
     return out, checkins, events, links, attendance
+
+
+def without(requests, refused, checkins, events, links, attendance, memberships, people):
+    """The tables as the log would leave them without the refused requests. New
+    rows keep the ids they have with them: rows that a refused request adds are
+    taken out again, with their ids noted, and no later request finds them."""
+    log = {r["request_id"]: r for r in requests}
+    full = replay(requests, checkins, events, links, attendance, memberships, people)[0]
+    for rid in sorted(log):
+        if rid in refused or rid not in full:
+            continue
+        route, outcome, _, target, _ = full[rid]
+        body = parse(log[rid]["body"])
+        if outcome == "inserted" and route == "/nuevo_evento":
+            _, new, linked, invited = create_events([log[rid]], [{"event_id": target - 1}], memberships, people)
+            events = events + [dict(zip(("event_id", "ts", "kind", "subkind", "note", "status"), e)) for e in new]
+            links = links + linked
+            attendance = attendance + [dict(zip(("event_id", "person_id", "mark"), a)) for a in invited]
+        elif outcome == "inserted":
+            checkins = checkins + [checkin_changes([log[rid]], [{"checkin_id": target - 1}])[1][target]]
+        elif outcome == "updated" and route == "/actividad_asistencia":
+            checkins = [r | {"status": given(body.get("status")) or "B"} if r["checkin_id"] == target else r for r in checkins]
+        elif outcome == "updated" and route == "/evento_estado":
+            events = [r | {"status": given(body.get("status"))} if r["event_id"] == target else r for r in events]
+        elif outcome == "updated":
+            attendance = attendance_marks([log[rid]], attendance)[1]
+    return checkins, events, links, attendance

@@ -4,7 +4,7 @@ import random
 from collections import Counter
 
 import sequential
-from clubpulse.operators.replay import replay_requests
+from clubpulse.operators.replay import replay_requests, undo_requests
 from clubpulse.plans import jobs
 from clubpulse.sources.tables import ClubTables
 from golden import golden_tables, requests
@@ -91,3 +91,36 @@ def test_a_growing_log_is_applied_once(spark, tmp_path):
     for name in TABLES[:4]:
         assert rows(spark.read.parquet(f"{tmp_path}/b/{name}.parquet")) == rows(
             spark.read.parquet(f"{tmp_path}/whole/{name}.parquet"))
+
+
+def test_refused_requests_leave_no_trace(spark):
+    log = made_up_log(4, 150)
+    t = golden_tables(spark, log)
+    early = spark.createDataFrame([(105, 1, "X"), (110, 9, "X")], t.event_attendance.schema)
+    t = t.with_table("event_attendance", t.event_attendance.union(early))
+    refused = {i for i, *_ in log if i % 3 == 0}
+    undone = undo_requests(t, spark.createDataFrame([(i,) for i in refused], "request_id long"))
+    p = plain(t)
+    inputs = (p["checkins"], p["club_events"], [(r["event_id"], r["division_id"]) for r in p["event_divisions"]],
+              p["event_attendance"], p["memberships"], p["people"])
+    full = sequential.replay(p["api_requests"], *inputs)[1:]
+    kept = sequential.without(p["api_requests"], refused, *inputs)
+    for name, made in zip(("checkins", "club_events", "event_divisions", "event_attendance"), kept, strict=True):
+        columns = t.table(name).columns
+        expected = Counter(r if isinstance(r, tuple) else tuple(r[c] for c in columns) for r in made)
+        assert rows(undone.tables[name]) == expected, name
+
+    def marks(made, keys, value):
+        found = {}
+        for r in made:
+            found.setdefault(tuple(r.get(k) for k in keys), []).append(r[value])
+        return found
+
+    expected = set()
+    for name, i, keys, value in (("checkins", 0, ("checkin_id", ""), "status"), ("club_events", 1, ("event_id", ""), "status"),
+                                 ("event_attendance", 3, ("event_id", "person_id"), "mark")):
+        before, after = marks(full[i], keys, value), marks(kept[i], keys, value)
+        expected |= {(name, *k, "removed") for k in before.keys() - after.keys()}
+        expected |= {(name, *k, "restored") for k in after if set(before[k]) != set(after[k])}
+    assert {a for *_, a in expected} == {"removed", "restored"}
+    assert set(map(tuple, undone.differences.collect())) == expected
