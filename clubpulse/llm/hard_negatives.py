@@ -24,6 +24,7 @@ DIRECTIONS = 16        # reference directions, taken from the rows
 BLOCK_ROWS = 2048
 CELL_ROWS = 128
 ANCHOR_ROWS = 1024     # anchors that are compared with a block at once
+TASK_ROWS = 8192       # rows that a task compares with a group of anchors, at least
 PENDING = 1 << 20      # hits kept before the best are chosen
 
 # Score bounds widen by this share of the norms: an arc cosine near 0 or π is
@@ -144,8 +145,8 @@ class _Search:
             names=["anchor_id", "name", "id", "score"])
 
 
-def _best(blocks: DataFrame, anchors: DataFrame, count: int, directions: np.ndarray, same_label: bool,
-          keep: int) -> DataFrame:
+def _best(blocks: DataFrame, total: int, anchors: DataFrame, count: int, directions: np.ndarray,
+          same_label: bool, keep: int) -> DataFrame:
     """For each slot of the anchors the best ``keep`` rows, as (anchor_id, name,
     id, score, rank).
 
@@ -154,7 +155,8 @@ def _best(blocks: DataFrame, anchors: DataFrame, count: int, directions: np.ndar
     group's blocks are dealt to several tasks where there are few groups."""
     spark = blocks.sparkSession
     groups = -(-count // ANCHOR_ROWS)
-    parts = -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // groups)
+    # More tasks than these would mostly find what others find better.
+    parts = min(-(-int(spark.conf.get("spark.sql.shuffle.partitions")) // groups), -(-total // TASK_ROWS))
     packed = anchors.groupBy(F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int").alias("part_of")).agg(
         F.collect_list(F.struct("id", "label", "vector", "slots")).alias("a")).select(
             "part_of", F.struct(F.col("a.id").alias("ids"), F.col("a.label").alias("labels"),
@@ -228,12 +230,12 @@ def mine_hard_negatives(rows: DataFrame, is_anchor: Column, positives: int = 5,
         return F.struct(name.cast("long").alias("name"), low.cast("double").alias("low"), high.cast("double").alias("high"))
 
     everything = F.array(slot(F.lit(0), F.lit(float("-inf")), F.lit(float("inf"))))
-    best = checkpoint(_best(blocks, anchors.withColumn("slots", everything), count, directions, True, positives)
-                      .select("anchor_id", F.col("id").alias("positive_id"), F.col("score").alias("positive_score")))
+    best = checkpoint(_best(blocks, usual[1], anchors.withColumn("slots", everything), count, directions, True,
+                            positives).select("anchor_id", F.col("id").alias("positive_id"), F.col("score").alias("positive_score")))
     low, high = (F.col("positive_score") * p / 100 for p in window)
     windows = best.groupBy(F.col("anchor_id").alias("id")).agg(
         F.collect_list(slot(F.col("positive_id"), F.ceil(low), F.floor(high))).alias("slots"))
-    found = _best(blocks, anchors.join(windows, "id"), count, directions, False, negatives)
+    found = _best(blocks, usual[1], anchors.join(windows, "id"), count, directions, False, negatives)
     return found.select("anchor_id", F.col("name").alias("positive_id"), "rank", F.col("id").alias("negative_id"),
                         F.col("score").alias("negative_score")).join(best, ["anchor_id", "positive_id"]).select(
         "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")

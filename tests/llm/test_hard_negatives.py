@@ -26,6 +26,7 @@ def brute_force(rows, positives, negatives):
 def test_equals_a_full_comparison(spark, monkeypatch):
     monkeypatch.setattr(hard_negatives, "BLOCK_ROWS", 200)
     monkeypatch.setattr(hard_negatives, "ANCHOR_ROWS", 30)
+    monkeypatch.setattr(hard_negatives, "TASK_ROWS", 300)
     vectors = clustered(900, 6, 1)
     vectors[100:300] = vectors[100]      # many ties
     vectors[300:305] = 0
