@@ -19,6 +19,7 @@ from clubpulse.functions.expressions import as_date, date_lit
 from clubpulse.operators import changes as C
 from clubpulse.operators import checkins, events, quality
 from clubpulse.operators.identity import change_audit
+from clubpulse.operators.merging import merge_people
 from clubpulse.operators.replay import replay_requests, undo_requests
 from clubpulse.session import checkpoint, configure
 from clubpulse.sources import requests as R
@@ -204,6 +205,18 @@ def undo_refused_changes(spark: SparkSession, tables_dir: str, out_dir: str) ->
     return read_written(spark, out_dir, "differences")
 
 
+def merge_duplicate_people(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Merge people registered more than once. Writes the six tables that name
+    people, which id was merged into which, and the report of merged people,
+    which it returns."""
+    merge = merge_people(_tables(spark, tables_dir))
+    for name, table in merge.tables.items():
+        write_table(table, out_dir, name)
+    write_table(merge.replaced, out_dir, "merged_people")
+    write_table(merge.report, out_dir, "merge_report")
+    return read_written(spark, out_dir, "merge_report")
+
+
 ROSTER_TABLES = ("club_events", "event_divisions", "memberships", "people", "event_attendance")
 
 

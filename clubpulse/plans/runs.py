@@ -49,6 +49,10 @@ def undo_refused_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.undo_refused_changes(spark, tables_dir, scratch_path(spark, "undone"))
 
 
+def merge_duplicate_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.merge_duplicate_people(spark, tables_dir, scratch_path(spark, "merged"))
+
+
 def backfill_event_rosters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill a curated copy of the tables (the raw folder stays read-only)."""
     curated = scratch_path(spark, "curated")
