@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from clubpulse import params as P
 from clubpulse.functions.expressions import as_date, date_lit
 from clubpulse.operators import changes as C
-from clubpulse.operators import checkins, events, quality
+from clubpulse.operators import checkins, erasure, events, quality
 from clubpulse.operators.identity import change_audit
 from clubpulse.operators.merging import merge_people
 from clubpulse.operators.replay import replay_requests, undo_requests
@@ -217,6 +217,17 @@ def merge_duplicate_people(spark: SparkSession, tables_dir: str, out_dir: str) -
     return read_written(spark, out_dir, "merge_report")
 
 
+def erase_people(spark: SparkSession, tables_dir: str, out_dir: str, asked: DataFrame) -> DataFrame:
+    """Write people, check-ins and the request log without the personal data of
+    those in ``asked`` (column ``person_id``), and a report of what was erased,
+    which it returns."""
+    erased = erasure.erase_people(_tables(spark, tables_dir), asked)
+    for name, table in erased.tables.items():
+        write_table(table, out_dir, name)
+    write_table(erased.report, out_dir, "erasure_report")
+    return read_written(spark, out_dir, "erasure_report")
+
+
 ROSTER_TABLES = ("club_events", "event_divisions", "memberships", "people", "event_attendance")
 
 
