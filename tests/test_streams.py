@@ -61,10 +61,17 @@ def test_weekly_counts_survive_restart(spark, odd_dir, scratch):
     problem = compare.diff(SL.live_weekly_checkin_counts(spark, out), odd_dir,
                            SL.LIVE_WEEKLY_CHECKIN_COUNTS_SQL)
     assert problem is None, problem
-    hourly = os.path.join(scratch, "hourly")
-    SL.start_live_club_hourly_checkins(spark, source, hourly).awaitTermination()
-    problem = compare.diff(SL.live_club_hourly_checkins(spark, hourly), odd_dir,
-                           SL.LIVE_CLUB_HOURLY_CHECKINS_SQL)
+
+
+def test_hourly_people_count_once_across_a_restart(spark, odd_dir, scratch):
+    staged, source, out = (os.path.join(scratch, d) for d in ("staged", "source", "out"))
+    os.makedirs(staged), os.makedirs(source)
+    # Rows arrive out of their order in time, so that club-hours and people recur in both runs.
+    paths = _split(spark, odd_dir, "checkins", "note", 2, staged)
+    for part in range(2):
+        _arrive(paths, source, "checkins", part, part + 1)
+        SL.start_live_club_hourly_checkins(spark, source, out).awaitTermination()
+    problem = compare.diff(SL.live_club_hourly_checkins(spark, out), odd_dir, SL.LIVE_CLUB_HOURLY_CHECKINS_SQL)
     assert problem is None, problem
 
 
