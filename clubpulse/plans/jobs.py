@@ -13,14 +13,18 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from clubpulse import params as P
 from clubpulse.functions.expressions import as_date, date_lit
 from clubpulse.operators import changes as C
 from clubpulse.operators import checkins, erasure, events, quality
+from clubpulse.operators.handover import COPY_OF, club_copies
 from clubpulse.operators.identity import change_audit
 from clubpulse.operators.merging import merge_people
+from clubpulse.operators.member_lists import match_members
 from clubpulse.operators.replay import replay_requests, undo_requests
+from clubpulse.operators.syncing import SYNCED_KEYS, compare_loads, earlier_versions
 from clubpulse.session import checkpoint, configure
 from clubpulse.sources import requests as R
 from clubpulse.sources.schemas import SCHEMAS
@@ -105,6 +109,54 @@ def import_service_tables(spark: SparkSession, service: dict[str, DataFrame], ou
     return report
 
 
+def sync_service_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str, load: str,
+                        previous: str | None = None) -> DataFrame:
+    """Take on a new load of the tables that the service overwrites in place,
+    and keep what it replaces.
+
+    ``tables`` are the current check-ins, events and attendance, read from the
+    service, and ``load`` names this load, for example by its date. It is written
+    to ``<root>/loads/<load>``, then compared with the load ``previous`` as
+    written there. Earlier versions of changed and vanished rows go to
+    ``<root>/versions/<table>.parquet/load=<load>``. Returns one row per key that
+    differs.
+
+    A load that equals the previous one adds no versions, and an interrupted run
+    can be started again with the same arguments: it reads only the previous
+    load, and replaces what it wrote. Without ``previous`` everything is new.
+    """
+    if load == previous:
+        raise ValueError("a load cannot follow itself")
+    configure(spark)
+    here, report = f"{root.rstrip('/')}/loads/{load}", None
+    for name, keys in SYNCED_KEYS.items():
+        write_table(tables[name].select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields]), here, name)
+        new = read_written(spark, here, name, SCHEMAS[name])
+        old = (new.limit(0) if previous is None
+               else read_written(spark, f"{root.rstrip('/')}/loads/{previous}", name, SCHEMAS[name]))
+        changes = checkpoint(compare_loads(old, new, keys))
+        earlier_versions(old, changes, keys).write.mode("overwrite").parquet(
+            f"{table_path(f'{root.rstrip('/')}/versions', name)}/load={load}")
+        person = F.col("person_id") if "person_id" in keys else F.lit(None).cast("long")
+        rows = changes.select(F.lit(name).alias("table_name"), F.col(keys[0]).alias("id"), person.alias("person_id"), "change")
+        report = rows if report is None else report.unionByName(rows)
+    write_table(report, here, "changes")
+    return read_written(spark, here, "changes")
+
+
+def import_member_list(spark: SparkSession, t: ClubTables, lines: DataFrame, listed: DataFrame, out_dir: str) -> DataFrame:
+    """Take on a member list: write people, memberships and club registrations
+    with the list's members added, the lines set aside for staff, and the outcome
+    of each line, which it returns."""
+    configure(spark)
+    found = match_members(t, lines, listed)
+    for name, table in found.tables.items():
+        write_table(table, out_dir, name)
+    write_table(found.set_aside, out_dir, "lines_to_check")
+    write_table(found.outcomes, out_dir, "outcomes")
+    return read_written(spark, out_dir, "outcomes")
+
+
 def parse_request_log(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Split the request log: one typed feed table per route and a quarantine
     table of unparseable requests; returns the per-request parse status."""
@@ -228,6 +280,36 @@ def erase_people(spark: SparkSession, tables_dir: str, out_dir: str, asked: Data
     return read_written(spark, out_dir, "erasure_report")
 
 
+def hand_over_club_data(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Write a complete copy of its data for every club, each table's part below
+    ``<table>.parquet/copy_of=<club_id>``, and the rows in each, which it returns.
+    :func:`read_club_copy` reads the copy of one club. Large clubs are written
+    by several tasks and small ones share one."""
+    t = _tables(spark, tables_dir)
+    counts = None
+    for name, copy in club_copies(t).items():
+        copy.hint("rebalance", COPY_OF).write.mode("overwrite").partitionBy(COPY_OF).parquet(table_path(out_dir, name))
+        rows = (_club_copies_written(spark, out_dir, name).groupBy(F.col(COPY_OF).alias("club_id"))
+                .agg(F.count("*").alias("rows")))
+        report = t.clubs.select("club_id").join(rows, "club_id", "left").select(
+            "club_id", F.lit(name).alias("table_name"), F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
+        counts = report if counts is None else counts.unionByName(report)
+    write_table(counts, out_dir, "handover_report")
+    return read_written(spark, out_dir, "handover_report")
+
+
+def _club_copies_written(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    return read_written(spark, out_dir, name, StructType([*SCHEMAS[name].fields, StructField(COPY_OF, LongType())]))
+
+
+def read_club_copy(spark: SparkSession, out_dir: str, club_id: int) -> ClubTables:
+    """The tables of one club, as :func:`hand_over_club_data` wrote them. Every
+    report runs on them."""
+    return ClubTables.from_frames(spark, {
+        name: _club_copies_written(spark, out_dir, name).where(F.col(COPY_OF) == club_id).drop(COPY_OF)
+        for name in (*quality.CLUB_TABLES, "membership_changes")})
+
+
 ROSTER_TABLES = ("club_events", "event_divisions", "memberships", "people", "event_attendance")
 
 

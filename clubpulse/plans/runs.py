@@ -53,6 +53,10 @@ def merge_duplicate_people(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.merge_duplicate_people(spark, tables_dir, scratch_path(spark, "merged"))
 
 
+def club_data_handover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.hand_over_club_data(spark, tables_dir, scratch_path(spark, "handover"))
+
+
 def backfill_event_rosters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill a curated copy of the tables (the raw folder stays read-only)."""
     curated = scratch_path(spark, "curated")
