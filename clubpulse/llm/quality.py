@@ -3,198 +3,397 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from clubpulse.llm.batches import append_columns, raw_texts, slices
+from clubpulse.llm.batches import raw_texts, slices
+from clubpulse.session import checkpoint, scratch_path
 
-ORDER = 4
+# The model predicts each byte of a text from the five before it. An n-gram is
+# a number with one byte for each of its bytes and, above them, the half of the
+# trusted texts that it was counted in.
+ORDER = 6
+HALF_BIT = 8 * ORDER
 
-# The model reads text as a sequence of character classes, so that a table of
-# all n-grams has a fixed size: letters a-z, then one class each for capitals,
-# digits, space, line ends, a full stop, a comma, quotes and hyphens, closing
-# marks, and the bytes of characters beyond ASCII. Class 0 is any other sign.
-CLASSES = [bytes([b]) for b in range(97, 123)] + [
-    bytes(range(65, 91)), bytes(range(48, 58)), b" ", b"\n\r\t", b".", b",", b"'\"-", b"!?;:",
-    bytes(range(0xC0, 0x100)), *(bytes(range(0x80 + i, 0xC0, 4)) for i in range(4))]
-SYMBOLS = len(CLASSES) + 1
-CLASS_OF = np.zeros(256, np.int32)
-for _number, _members in enumerate(CLASSES, 1):
-    CLASS_OF[list(_members)] = _number
+# N-grams are dealt to shards by the three bytes before the last one. A shard then
+# holds all that orders above this one need; this order and lower ones have at most
+# 2^24 n-grams and go to every task.
+LOW_ORDER = 3
+
+# Text for which there is one shard of n-grams.
+SHARD_BYTES = 32 << 20
+
+# The most frequent n-grams, whose probabilities (12 bytes each) go to every
+# task. The others are joined.
+FREQUENT = 2_000_000
+
+# Text that is turned into n-grams at a time; they take some 40 times its memory.
+WORKED_BYTES = 1 << 20
+
+# Distinct n-grams that a task collects before it passes them on.
+COLLECTED = 2_000_000
 
 # A language's share of trusted documents that may be rejected.
 REJECTED_SHARE = 0.01
 
-# Short texts are judged as if this many average characters followed, since a
-# few unusual ones say little.
-PRIOR_CHARACTERS = 100
-
-# Languages whose models (5 MB each) are used in one pass over the documents.
-LANGUAGES_PER_PASS = 16
+# Short texts are judged as if this many average bytes followed, since a few
+# unusual ones say little.
+PRIOR_BYTES = 150
 
 # Up to this many ids of trusted documents (16 bytes each) are sent to every
 # executor. More are joined by a shuffle, which moves all texts once.
 BROADCAST_KEYS = 5_000_000
 
-# Stands for all languages, and serves those without trusted text.
-ANY = ""
 
-# Log-probabilities of all n-grams, and their average over the trusted text.
-Model = tuple[np.ndarray, float]
+class Order(NamedTuple):
+    """N-grams of one length in rising order, their counts, and what smoothing
+    takes from counts of 0, 1, 2 and more."""
+    grams: np.ndarray
+    counts: np.ndarray
+    discounts: np.ndarray
 
 
-def ngrams(text: bytes) -> np.ndarray:
-    """Codes of all n-grams of a text, one for each of its bytes."""
-    symbols = CLASS_OF[np.frombuffer(b"\n" * (ORDER - 1) + text, np.uint8)]
-    codes = np.zeros(len(text), np.int32)
+def ngrams(texts: list[bytes], halves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of some texts, one for each byte, and the length of each text."""
+    before = b"\n" * (ORDER - 1)
+    data = np.frombuffer(b"".join([x for t in texts for x in (before, t)]), np.uint8)
+    sizes = np.array([len(t) for t in texts], np.int64)
+    codes = np.zeros(max(0, len(data) - len(before)), np.int64)
     for i in range(ORDER):
-        codes = codes * SYMBOLS + symbols[i:i + len(text)]
-    return codes
+        codes = codes << 8 | data[i:i + len(codes)]
+    inside = np.ones(len(data), bool)
+    starts = np.cumsum(sizes + len(before)) - sizes - len(before)
+    inside[starts[:, None] + np.arange(len(before))] = False
+    return codes[inside[len(before):]] | np.repeat(halves << HALF_BIT, sizes), sizes
 
 
-def count_ngrams(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
-    """How often each n-gram occurs in the texts of each model: (model, ngram, n)."""
+def shorter(grams: np.ndarray, order: int) -> np.ndarray:
+    """The last ``order`` bytes of n-grams, still with their half."""
+    return grams & ((1 << 8 * order) - 1 | 1 << HALF_BIT)
 
-    def run(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in stream:
-            for part in slices(batch, "text"):
-                by_model: dict[str, list[np.ndarray]] = {}
-                for t, name in zip(raw_texts(part.column("text")), part.column("model").to_pylist(), strict=True):
-                    by_model.setdefault(name, []).append(ngrams(t))
-                for name, codes in by_model.items():
-                    found, n = np.unique(np.concatenate(codes), return_counts=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([name] * len(found), pa.string()), pa.array(found, pa.int32()),
-                         pa.array(n, pa.int64())], names=["model", "ngram", "n"])
 
-    rows = docs.select(F.col(model).alias("model"), F.col(text).alias("text"))
-    return (rows.mapInArrow(run, "model string, ngram int, n long")
-            .groupBy("model", "ngram").agg(F.sum("n").alias("n")))
+def shard_of(grams: np.ndarray, shards: int) -> np.ndarray:
+    context = shorter(grams >> 8, 3) | grams >> HALF_BIT << 24
+    return (context * 0x9E3779B1 >> 8 & 0xFFFFFFF) % shards
 
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Log-probability of the last symbol of each n-gram given the others, by
-    interpolated modified Kneser-Ney smoothing.
+def discounts(count_of_counts: np.ndarray) -> np.ndarray:
+    """The modified Kneser-Ney discounts, from how many n-grams have the counts 1 to 4."""
+    ones, twos, threes, fours = np.maximum(count_of_counts, 1)
+    y = ones / (ones + 2 * twos)
+    return np.clip([0, 1 - 2 * y * twos / ones, 2 - 3 * y * threes / twos, 3 - 4 * y * fours / threes],
+                   [0, 0.1, 0.1, 0.1], [0, 1, 2, 3])
 
-    The highest order uses counts; every lower one counts the different symbols
-    seen before its n-grams. Each order has discounts for counts of 1, 2 and 3
-    or more, estimated from how many n-grams have small counts, and what they
-    take away goes to the next lower order.
-    """
-    orders = [counts]
-    for n in range(ORDER - 1, 0, -1):
-        orders.append((orders[-1].reshape(SYMBOLS, SYMBOLS ** n) > 0).sum(axis=0))
-    probability = np.full(SYMBOLS, 1 / SYMBOLS)
-    for c in reversed(orders):
-        ones, twos, threes, fours = (max(1, int((c == k).sum())) for k in (1, 2, 3, 4))
-        y = ones / (ones + 2 * twos)
-        discounts = np.clip([0, 1 - 2 * y * twos / ones, 2 - 3 * y * threes / twos, 3 - 4 * y * fours / threes],
-                            [0, 0.1, 0.1, 0.1], [0, 1, 2, 3])
-        table = c.reshape(-1, SYMBOLS)
-        taken = discounts[np.minimum(table, 3)]
-        total = table.sum(axis=1, keepdims=True)
-        lower = np.tile(probability.reshape(-1, SYMBOLS), (max(1, len(table) // (len(probability) // SYMBOLS)), 1))
-        probability = np.where(total > 0, (table - taken + taken.sum(axis=1, keepdims=True) * lower)
-                               / np.maximum(total, 1), lower).ravel()
-    return np.log(probability)
-
-
-def _half(key: Column, other: bool = False) -> Column:
-    """The half of the trusted documents that a document is in, or the other."""
-    return F.pmod(F.xxhash64(key) + int(other), F.lit(2)).cast("string")
-
-
-def train(trusted: DataFrame) -> tuple[dict[str, Model], dict[str, Model]]:
-    """Models by language, from columns ``key``, ``text`` and ``lang``; and those
-    of each half of the documents, named by half and language.
-
-    Counting is spread over the cluster; what comes back has at most
-    ``SYMBOLS ** ORDER`` rows for each half of a language.
+
+def counts_of_counts(counts: np.ndarray) -> np.ndarray:
+    return np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
+
+
+def interpolate(order: Order, wanted: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Probability of the last byte of each wanted n-gram after the others, given
+    that after one byte less. What the discounts take from the n-grams of a
+    context is spread by the lower order."""
+    if not len(order.grams):
+        return lower
+    taken = order.discounts[np.minimum(order.counts, 3)]
+    contexts, first = np.unique(order.grams >> 8, return_index=True)
+    total, spread = np.add.reduceat(order.counts, first), np.add.reduceat(taken, first)
+    at = np.minimum(np.searchsorted(contexts, wanted >> 8), len(contexts) - 1)
+    own = np.minimum(np.searchsorted(order.grams, wanted), len(order.grams) - 1)
+    left = np.where(order.grams[own] == wanted, order.counts[own] - taken[own], 0)
+    return np.where(contexts[at] == wanted >> 8, (left + spread[at] * lower) / total[at], lower)
+
+
+def log_probabilities(orders: list[Order], wanted: np.ndarray) -> np.ndarray:
+    """Of each wanted n-gram, by orders from the lowest to the highest."""
+    p = np.full(len(wanted), 1 / 256)
+    for k, order in enumerate(orders, 1):
+        p = interpolate(order, shorter(wanted, k), p)
+    return np.log(p)
+
+
+def lower_counts(grams: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """N-grams one byte shorter, each with the number of different bytes before it."""
+    return np.unique(shorter(grams, order), return_counts=True)
+
+
+def _shard_orders(grams: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    yield ORDER, grams, counts
+    for order in range(ORDER - 1, LOW_ORDER - 1, -1):
+        grams, counts = lower_counts(grams, order)
+        yield order, grams, counts
+
+
+def _merged(grams: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    found, where = np.unique(np.concatenate(grams), return_inverse=True)
+    return found, np.bincount(where, np.concatenate(counts)).astype(np.int64)
+
+
+def _lists(values: list[np.ndarray]) -> pa.Array:
+    return pa.array([v.tobytes() for v in values], pa.binary())
+
+
+def count_ngrams(texts: DataFrame, shards: int) -> DataFrame:
+    """The n-grams of ``text`` and their counts, one row per shard: (shard,
+    grams, counts) as packed 64-bit numbers. ``text_hash`` decides the half."""
+
+    def passed_on(grams, counts):
+        found, n = _merged(grams, counts)
+        shard = shard_of(found, shards)
+        order = np.argsort(shard, kind="stable")
+        present, first = np.unique(shard[order], return_index=True)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(present, pa.int32()), *(_lists(np.split(v[order], first[1:])) for v in (found, n))],
+            names=["shard", "grams", "counts"])
+
+    def count(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams, counts = [], []
+        for batch in stream:
+            for part in slices(batch, "text", WORKED_BYTES):
+                halves = part.column("text_hash").to_numpy() & 1
+                found, n = np.unique(ngrams(raw_texts(part.column("text")), halves)[0], return_counts=True)
+                grams.append(found)
+                counts.append(n)
+                if sum(map(len, grams)) > COLLECTED:
+                    yield passed_on(grams, counts)
+                    grams, counts = [], []
+        if sum(map(len, grams)):
+            yield passed_on(grams, counts)
+
+    def merge(table: pa.Table) -> pa.Table:
+        grams, counts = _merged(*([np.frombuffer(x, np.int64) for x in table[c].to_pylist()] for c in ("grams", "counts")))
+        return pa.table({"shard": table["shard"][:1], "grams": _lists([grams]), "counts": _lists([counts])})
+
+    schema = "shard int, grams binary, counts binary"
+    return texts.select("text", "text_hash").mapInArrow(count, schema).groupBy("shard").applyInArrow(merge, schema)
+
+
+def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for g, n in zip(batch.column("grams"), batch.column("counts"), strict=True):
+        yield np.frombuffer(g.as_py(), np.int64), np.frombuffer(n.as_py(), np.int64)
+
+
+def _orders(low: list[Order], taken: dict[int, np.ndarray], grams: np.ndarray, counts: np.ndarray) -> list[Order]:
+    """All orders from the lowest on, the higher ones from the n-grams of a shard."""
+    high = [Order(g, n, taken[k]) for k, g, n in _shard_orders(grams, counts) if k > LOW_ORDER] if len(grams) else []
+    return [*low, *high[::-1]]
+
+
+class KnownGrams(NamedTuple):
+    """Log-probabilities of n-grams in two tables, each with one place per n-gram."""
+    grams: np.ndarray
+    logs: np.ndarray
+
+    @staticmethod
+    def _place(grams: np.ndarray, table: int, bits: int) -> np.ndarray:
+        factor = np.uint64((0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)[table])
+        return (grams.view(np.uint64) * factor >> np.uint64(64 - bits)).astype(np.int64)
+
+    @classmethod
+    def of(cls, grams: np.ndarray, logs: np.ndarray) -> KnownGrams:
+        """Tables of the given n-grams, the most frequent last. One that finds both
+        its places taken by more frequent ones is left out."""
+        bits = max(1, len(grams)).bit_length()
+        known = cls(np.full((2, 1 << bits), -1, np.int64), np.zeros((2, 1 << bits), np.float32))
+        for table in (0, 1):
+            place = cls._place(grams, table, bits)
+            known.grams[table, place], known.logs[table, place] = grams, logs
+            left = known.grams[table, place] != grams
+            grams, logs = grams[left], logs[left]
+        return known
+
+    def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log-probabilities, 0 for unknown n-grams, and which those are."""
+        bits = self.grams.shape[1].bit_length() - 1
+        place = self._place(grams, 0, bits)
+        logs, missing = self.logs[0, place], np.flatnonzero(self.grams[0, place] != grams)
+        place = self._place(grams[missing], 1, bits)
+        found = self.grams[1, place] == grams[missing]
+        logs[missing] = np.where(found, self.logs[1, place], 0)
+        return logs, missing[~found]
+
+
+class TextModel:
+    """A Kneser-Ney model of each half of the trusted texts. Its counts stay on
+    the cluster, in shards; each object holds the lower orders, which every
+    shard needs."""
+
+    def __init__(self, trusted: DataFrame, shards: int):
+        self.shards = shards
+        self.counts = checkpoint(count_ngrams(trusted, shards))
+
+        def survey(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in stream:
+                for grams, counts in _unpacked(batch):
+                    for order, g, n in _shard_orders(grams, counts):
+                        if order > LOW_ORDER:
+                            g, n = np.arange(1, 5), counts_of_counts(n)
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(np.full(len(g), order), pa.int32()), pa.array(g), pa.array(n)], names=["n", "gram", "count"])
+                    # How often grams of the highest order occur, by powers of two.
+                    sizes = np.bincount(np.log2(counts).astype(int))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.zeros(len(sizes)), pa.int32()), pa.array(np.arange(len(sizes))), pa.array(sizes)],
+                        names=["n", "gram", "count"])
+
+        found = (self.counts.mapInArrow(survey, "n int, gram long, count long")
+                 .groupBy("n", "gram").agg(F.sum("count").alias("count")).orderBy("n", "gram").toArrow())
+        of, gram, count = (found[c].to_numpy() for c in ("n", "gram", "count"))
+        self.discounts = {k: discounts(count[of == k]) for k in range(LOW_ORDER + 1, ORDER + 1) if (of == k).any()}
+        self.low: list[Order] = []
+        grams, counts = gram[of == LOW_ORDER], count[of == LOW_ORDER]
+        for order in range(LOW_ORDER, 0, -1):
+            self.low.insert(0, Order(grams, counts, discounts(counts_of_counts(counts))))
+            grams, counts = lower_counts(grams, order - 1)
+        at_least = np.cumsum(count[of == 0][::-1])[::-1]
+        self.frequent_from = 1 << int((at_least > FREQUENT).sum())
+
+    def frequent(self) -> KnownGrams:
+        """The most frequent n-grams and their log-probabilities."""
+        least, low, taken = self.frequent_from, self.low, self.discounts
+
+        def run(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in stream:
+                for grams, counts in _unpacked(batch):
+                    often = counts >= least
+                    logs = log_probabilities(_orders(low, taken, grams, counts), grams[often])
+                    yield pa.RecordBatch.from_arrays([pa.array(grams[often]), pa.array(counts[often]), pa.array(logs, pa.float32())],
+                                                     names=["gram", "count", "log"])
+
+        found = self.counts.mapInArrow(run, "gram long, count long, log float").toArrow()
+        order = np.argsort(found["count"].to_numpy(), kind="stable")
+        return KnownGrams.of(found["gram"].to_numpy()[order], found["log"].to_numpy()[order])
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """(block, part, logs) for the n-grams of each request (shard, block, part,
+        grams), also for those that no trusted text has."""
+        low, taken = self.low, self.discounts
+
+        def run(asked: pa.Table, counted: pa.Table) -> pa.Table:
+            wanted = [np.frombuffer(x, np.int64) for x in asked["grams"].to_pylist()]
+            logs = []
+            if wanted:
+                grams, counts = next(_unpacked(counted), (np.zeros(0, np.int64),) * 2)
+                found = log_probabilities(_orders(low, taken, grams, counts), np.concatenate(wanted)).astype(np.float32)
+                logs = np.split(found, np.cumsum([len(w) for w in wanted])[:-1])
+            return pa.table({"block": asked["block"], "part": asked["part"], "logs": _lists(logs)})
+
+        return requests.groupBy("shard").cogroup(self.counts.groupBy("shard")).applyInArrow(
+            run, "block long, part int, logs binary")
+
+
+def score_texts(texts: DataFrame, model: TextModel) -> DataFrame:
+    """(text_hash, bytes, log): the length of each distinct text and its
+    log-probability under the model of the half that it is not in.
+
+    Frequent n-grams are looked up on the spot. Tasks gather the others in blocks
+    and ask the shards for each once a block, so an n-gram that very many
+    documents share is no burden on its shard.
     """
-    named = trusted.withColumn("model", F.concat(_half(F.col("key")), F.coalesce("lang", F.lit(ANY))))
-    counted = count_ngrams(named, "model").toArrow()
-    names = np.array(counted["model"].to_pylist(), str)
-    codes, n = counted["ngram"].to_numpy(), counted["n"].to_numpy()
-
-    def model(which: np.ndarray) -> Model:
-        counts = np.bincount(codes[which], n[which], SYMBOLS ** ORDER).astype(np.int64)
-        table = kneser_ney(counts)
-        return table.astype(np.float16), float((table * counts).sum() / max(1, counts.sum()))
-
-    found = set(names.tolist())
-    languages = sorted({x[1:] for x in found if len(x) > 1 and "0" + x[1:] in found and "1" + x[1:] in found})
-    whole, halves = {ANY: model(names == names)}, {}
-    for half in "01":
-        halves[half] = model(np.char.startswith(names, half))
-        halves |= {half + x: model(names == half + x) for x in languages}
-    return whole | {x: model((names == "0" + x) | (names == "1" + x)) for x in languages}, halves
-
-
-def score_perplexity(docs: DataFrame, models: dict[str, Model], model: str, text: str = "text") -> DataFrame:
-    """Append ``perplexity`` per character under the model that column ``model``
-    names; null for texts without characters."""
-    names = list(models)
-    passes = [names[i:i + LANGUAGES_PER_PASS] for i in range(0, len(names), LANGUAGES_PER_PASS)]
-    scored = docs
-    for i, group in enumerate(passes):
-        mine = {n: models[n] for n in group}
-
-        def score(content: bytes, name: str, mine=mine) -> float | None:
-            if name not in mine or not content:
-                return None
-            table, mean = mine[name]
-            total = table[ngrams(content)].sum(dtype=float) + PRIOR_CHARACTERS * mean
-            return float(np.exp(-total / (len(content) + PRIOR_CHARACTERS)))
-
-        scored = append_columns(
-            scored, text, f"__perplexity{i} double",
-            lambda column, chosen, f=score: [list(map(f, raw_texts(column), chosen.to_pylist()))], model)
-    parts = [f"__perplexity{i}" for i in range(len(passes))]
-    return scored.withColumn("perplexity", F.coalesce(*parts)).drop(*parts)
+    known, shards = model.frequent(), model.shards
+
+    def block(number, hashes, sizes, logs, owners, rare):
+        found, where = np.unique(np.concatenate(rare), return_inverse=True)
+        shard = shard_of(found, shards)
+        order = np.argsort(shard, kind="stable")
+        place = np.empty(len(found), np.int32)
+        place[order] = np.arange(len(found))
+        present, first = np.unique(shard[order], return_index=True)
+        grams = [g.tobytes() for g in np.split(found[order], first[1:])] if len(found) else []
+        return pa.RecordBatch.from_arrays(
+            [pa.array([number]), *(_lists([np.concatenate(x)]) for x in (hashes, sizes, logs, owners)), _lists([place[where]]),
+             pa.array([[{"shard": int(s), "grams": g} for s, g in zip(present, grams, strict=True)]],
+                      pa.list_(pa.struct([("shard", pa.int32()), ("grams", pa.binary())])))],
+            names=["block", "hashes", "sizes", "logs", "owners", "places", "asked"])
+
+    def ask(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, texts_in, held = TaskContext.get().partitionId() << 32, 0, [[] for _ in range(5)]
+        for batch in stream:
+            for part in slices(batch, "text", WORKED_BYTES):
+                hashes = part.column("text_hash").to_numpy()
+                grams, sizes = ngrams(raw_texts(part.column("text")), 1 - (hashes & 1))
+                logs, missing = known.look_up(grams)
+                owners = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+                sums = np.bincount(owners, logs, len(sizes))
+                for column, values in zip(held, (hashes, sizes, sums, owners[missing] + np.int32(texts_in), grams[missing]), strict=True):
+                    column.append(values)
+                texts_in += len(sizes)
+                if sum(map(len, held[-1])) > COLLECTED:
+                    yield block(number, *held)
+                    number, texts_in, held = number + 1, 0, [[] for _ in range(5)]
+        if texts_in:
+            yield block(number, *held)
+
+    def total(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in stream:
+            for row in batch.to_pylist():
+                hashes, sizes = np.frombuffer(row["hashes"], np.int64), np.frombuffer(row["sizes"], np.int64)
+                sums = np.frombuffer(row["logs"], np.float64)
+                if row["answers"]:
+                    rare = np.concatenate([np.frombuffer(a["logs"], np.float32) for a in row["answers"]])
+                    sums = sums + np.bincount(np.frombuffer(row["owners"], np.int32), rare[np.frombuffer(row["places"], np.int32)], len(sums))
+                yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(sizes), pa.array(sums)], names=["text_hash", "bytes", "log"])
+
+    blocks = checkpoint(texts.select("text", "text_hash").mapInArrow(
+        ask, "block long, hashes binary, sizes binary, logs binary, owners binary, places binary, asked array<struct<shard int, grams binary>>"))
+    requests = blocks.select("block", F.posexplode("asked").alias("part", "r")).select("r.shard", "block", "part", "r.grams")
+    answers = model.answer(requests).groupBy("block").agg(F.array_sort(F.collect_list(F.struct("part", "logs"))).alias("answers"))
+    return (blocks.drop("asked").join(answers, "block", "left").mapInArrow(total, "text_hash long, bytes long, log double")
+            .groupBy("text_hash").agg(F.first("bytes").alias("bytes"), F.first("log").alias("log")))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id",
                   text: str = "text", lang: str = "lang") -> DataFrame:
     """Append ``perplexity``, ``highest`` and ``accepted`` to each document.
 
-    An n-gram model of each language is trained on all trusted documents,
-    those labelled with quality 1. A document is accepted if its perplexity is
-    at most ``highest``, the quantile that all but 1% of the trusted documents
-    of its language keep. For the quantiles, each half of the trusted documents
-    is scored by models of the other half, as a model flatters what it has seen.
-
-    Null and empty texts have no perplexity and are not accepted. Documents of
-    a language without trusted text, or of none, are held against all trusted
-    text together. Without any trusted text every other document is accepted.
-    Repeated labels count once, repeated documents are judged alike, an empty
-    table gives an empty result and input columns named like the added ones are
-    replaced.
+    Two n-gram models are trained on all trusted documents, those labelled with
+    quality 1, each on half of them, and every document is scored by the model
+    that has not seen its text. It is accepted if its perplexity per byte is at
+    most ``highest``, the quantile that all but 1% of the trusted documents of its
+    language keep. A language with fewer than 100 of them has no such quantile
+    and is held against that of all trusted documents, and so are documents
+    without a language.
+
+    Null and empty texts have no perplexity and are not accepted. Without any
+    trusted text every other document is accepted. Repeated labels count once,
+    repeated documents are judged alike, an empty table gives an empty result and
+    input columns named like the added ones are replaced.
     """
+    spark = docs.sparkSession
     trusted_keys = labels.where("quality = 1").select(F.col(key).alias("key")).distinct()
     if isinstance(trusted_keys.schema["key"].dataType, IntegralType) and trusted_keys.count() <= BROADCAST_KEYS:
         trusted_keys = F.broadcast(trusted_keys)
-    slim = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-    whole, halves = train(slim.join(trusted_keys, "key", "left_semi"))
-
-    def language(column: str) -> Column:
-        return F.when(F.col(column).isin([n for n in whole if n != ANY]), F.col(column)).otherwise(ANY)
-
-    crossed = slim.select("key", "text", language("lang").alias("known"),
-                          F.concat(_half(F.col("key"), other=True), language("lang")).alias("model"))
-    limits = {row["known"]: row["highest"] for row in
-              score_perplexity(crossed, halves, "model").drop("text").join(trusted_keys, "key", "left_semi")
-              .rollup("known").agg(F.percentile_approx("perplexity", 1 - REJECTED_SHARE, 10000).alias("highest"))
-              .collect()}
-    limits[ANY] = limits.pop(None, None)
-    scored = score_perplexity(docs.withColumn("__model", language(lang)), whole, "__model", text)
-    highest = F.element_at(F.create_map(*[F.lit(x) for pair in limits.items() for x in pair]), F.col("__model"))
-    return (scored.withColumn("highest", highest.cast("double"))
-            .withColumn("accepted", F.col("perplexity").isNotNull()
-                        & F.coalesce(F.col("perplexity") <= F.col("highest"), F.lit(True))).drop("__model"))
+    slim = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"),
+                       F.xxhash64(text).alias("text_hash")).where("text != ''")
+    trusted = slim.join(trusted_keys, "key", "left_semi")
+    size = slim.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    model = TextModel(trusted, max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // SHARD_BYTES)))
+    path = scratch_path(spark, "text-scores")
+    score_texts(slim, model).write.parquet(path)
+    scores = spark.read.parquet(path)
+
+    held = trusted.select("text_hash", "lang").join(scores, "text_hash")
+    mean = held.agg(F.sum("log") / F.sum("bytes")).first()[0] or 0.0
+    perplexity = F.exp(-(F.col("log") + PRIOR_BYTES * mean) / (F.col("bytes") + PRIOR_BYTES))
+    quantile = F.percentile_approx(perplexity, 1 - REJECTED_SHARE, 10000)
+    highest = held.agg(quantile).first()[0]
+    by_language = (held.groupBy("lang").agg(quantile.alias("own"), F.count("*").alias("n"))
+                   .where(F.col("lang").isNotNull() & (F.col("n") * REJECTED_SHARE >= 1)).drop("n"))
+    path = scratch_path(spark, "text-verdicts")
+    (slim.select("text_hash", "lang").distinct().join(scores, "text_hash").join(by_language, "lang", "left")
+     .select(F.col("text_hash").alias("__hash"), F.col("lang").alias("__lang"), perplexity.alias("perplexity"),
+             F.coalesce("own", F.lit(highest).cast("double")).alias("highest")).write.parquet(path))
+    verdicts = spark.read.parquet(path)
+    kept = docs.drop("perplexity", "highest", "accepted")
+    return (kept.join(verdicts, (F.xxhash64(kept[text]) == F.col("__hash")) & kept[lang].eqNullSafe(F.col("__lang")), "left")
+            .drop("__hash", "__lang")
+            .withColumn("accepted", F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("highest"), F.lit(True))))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

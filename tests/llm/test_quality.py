@@ -1,9 +1,14 @@
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from clubpulse.llm.quality import ANY, ORDER, SYMBOLS, judge_quality, kneser_ney, ngrams
+from clubpulse.llm import quality
+from clubpulse.llm.quality import (
+    ORDER, Order, TextModel, counts_of_counts, discounts, judge_quality, log_probabilities, lower_counts, ngrams, score_texts)
 
 
 def sentences(count, seed, junk=False):
@@ -14,12 +19,65 @@ def sentences(count, seed, junk=False):
         yield (" #%&" if junk else " ").join(words) + "."
 
 
+def plain_model(texts):
+    """Log-probability of a text by the smoothing formulas, n-gram by n-gram.
+    ``texts`` has a list for each half; discounts are those of both together."""
+    def windows(t):
+        t = b"\n" * (ORDER - 1) + t
+        return [t[i:i + ORDER] for i in range(len(t) - ORDER + 1)]
+
+    orders = [[Counter(g for t in half for g in windows(t)) for half in texts]]
+    while len(orders) < ORDER:
+        orders.append([Counter(g[1:] for g in counts) for counts in orders[-1]])
+    taken = []
+    for halves in orders:
+        n1, n2, n3, n4 = (max(1, sum(c == k for half in halves for c in half.values())) for k in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2)
+        raw = (1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3)
+        taken.append([0, *(min(k, max(0.1, d)) for k, d in enumerate(raw, 1))])
+
+    def probability(g, half, level=0):
+        if not g:
+            return 1 / 256
+        counts, lower = orders[level][half], probability(g[1:], half, level + 1)
+        context = {x: c for x, c in counts.items() if x[:-1] == g[:-1]}
+        if not context:
+            return lower
+        spread = sum(taken[level][min(c, 3)] for c in context.values())
+        c = counts[g]
+        return (c - taken[level][min(c, 3)] + spread * lower) / sum(context.values())
+
+    return lambda t, half: sum(math.log(probability(g, half)) for g in windows(t))
+
+
+@pytest.mark.parametrize("frequent", [0, 40, 10 ** 6])
+def test_equals_the_formulas(spark, monkeypatch, frequent):
+    monkeypatch.setattr(quality, "FREQUENT", frequent)
+    trusted = [s[:60] for s in sentences(12, 1)] + ["ñandú 日本", "aaaaaaaaaaaa"]
+    others = [*trusted, "unseen ZZZ", "k", trusted[0] + " 日本", trusted[0]]
+
+    def frame(texts):
+        return spark.createDataFrame([(t,) for t in texts], "text string").withColumn("text_hash", F.xxhash64("text"))
+
+    halves = [[], []]
+    for r in frame(trusted).collect():
+        halves[r.text_hash & 1].append(r.text.encode())
+    log = plain_model(halves)
+    found = {r.text_hash: r for r in score_texts(frame(others), TextModel(frame(trusted), 3)).collect()}
+    for r in frame(others).collect():
+        assert found[r.text_hash].bytes == len(r.text.encode())
+        assert found[r.text_hash].log == pytest.approx(log(r.text.encode(), 1 - (r.text_hash & 1)), rel=1e-5)
+
+
 def test_probabilities_add_up():
-    codes = np.concatenate([ngrams(s.encode()) for s in sentences(40, 1)])
-    logs = kneser_ney(np.bincount(codes, minlength=SYMBOLS ** ORDER))
-    assert np.exp(logs).reshape(-1, SYMBOLS).sum(axis=1) == pytest.approx(1)
-    assert np.isfinite(logs).all()
-    assert np.exp(kneser_ney(np.zeros(SYMBOLS ** ORDER, int))).min() == pytest.approx(1 / SYMBOLS)
+    grams, counts = np.unique(ngrams([s.encode() for s in sentences(40, 1)], np.zeros(40, int))[0], return_counts=True)
+    orders = []
+    for k in range(ORDER, 0, -1):
+        orders.insert(0, Order(grams, counts, discounts(counts_of_counts(counts))))
+        grams, counts = lower_counts(grams, k - 1)
+    for context in (b"kalom", b" mika", b"zzzzz"):
+        wanted = int.from_bytes(context, "big") * 256 + np.arange(256)
+        assert np.exp(log_probabilities(orders, wanted)).sum() == pytest.approx(1)
 
 
 def test_keeps_prose_and_rejects_junk(spark, make_docs, odd_texts):
@@ -31,7 +89,23 @@ def test_keeps_prose_and_rejects_junk(spark, make_docs, odd_texts):
     assert not any(judged[i].accepted for i in range(300, 330))
     assert judged[5000].accepted and not judged[5001].accepted
     assert judged[330].perplexity is None and not judged[330].accepted and not judged[331].accepted
-    assert ANY not in {r.lang for r in judged.values()}
+    assert {r.lang for r in judged.values()} == {"en", None}
+
+
+def test_rejects_shuffled_words(spark, make_docs):
+    """Made-up sentences whose words follow a fixed order."""
+    draw = random.Random(5)
+    order = ["the", "old", "farmer", "sold", "seven", "green", "apples", "near", "our", "quiet", "village", "market"]
+
+    def told():
+        return " ".join(w for _ in range(8) for w in order if draw.random() < 0.9)
+
+    good = [told() for _ in range(260)]
+    shuffled = [" ".join(draw.sample(t.split(), len(t.split()))) for t in good[200:]]
+    labels = spark.createDataFrame([(i, 1) for i in range(200)], "doc_id long, quality int")
+    judged = {r.doc_id: r.accepted for r in judge_quality(make_docs([*good, *shuffled]), labels).collect()}
+    assert np.mean([judged[i] for i in range(200, 260)]) >= 0.9
+    assert not any(judged[i] for i in range(260, 320))
 
 
 def test_without_trusted_text_or_documents(spark, make_docs):
