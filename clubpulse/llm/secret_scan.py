@@ -125,7 +125,8 @@ def randomness(string: Column) -> Column:
             / F.greatest(total(F.transform(d, lambda x: x * x)), F.lit(1e-9)) * F.sqrt(n))
 
     pattern = _let(F.transform(characters, lambda c: F.ascii(c).cast("double")), correlation) > PATTERN_DEVIATIONS
-    z = F.when(pattern, 0.0).otherwise(F.least((uniform + changes) / 2 ** 0.5, F.lit(HIGHEST_Z)))
+    # Values below 0 are never discoveries, so they need not be told apart.
+    z = F.when(pattern, 0.0).otherwise(F.greatest(F.lit(0.0), F.least((uniform + changes) / 2 ** 0.5, F.lit(HIGHEST_Z))))
     return F.struct(alphabet.alias("alphabet"), F.floor(F.log2(n)).cast("int").alias("band"),
                     F.floor(z / Z_STEP).cast("int").alias("z"))
 
