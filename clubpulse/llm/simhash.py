@@ -99,7 +99,9 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
 
     rows = docs.select(F.col(key), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
     hashed = checkpoint(append_columns(rows, "text", "fingerprint long", compute).drop("text"))
-    prints = checkpoint(hashed.groupBy(F.col("fingerprint").alias("fp")).agg(F.min(key).alias("first")))
+    # Each fingerprint soon becomes a row per index list, so they are spread out first.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    prints = checkpoint(hashed.groupBy(F.col("fingerprint").alias("fp")).agg(F.min(key).alias("first")).repartition(tasks, "fp"))
     roots = connected_components(near_fingerprints(prints.select("fp"), max_bits), "a", "b")
     grouped = (prints.join(roots, prints.fp == roots.node, "left")
                .select("fp", "first", F.coalesce("root", "fp").alias("group_fp")))
