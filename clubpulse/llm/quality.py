@@ -37,7 +37,7 @@ FREQUENT = 2_000_000
 WORKED_BYTES = 1 << 20
 
 # Distinct n-grams that a task collects before it passes them on.
-COLLECTED = 2_000_000
+COLLECTED = 1_000_000
 
 # A language's share of trusted documents that may be rejected.
 REJECTED_SHARE = 0.01
@@ -46,8 +46,9 @@ REJECTED_SHARE = 0.01
 # unusual ones say little.
 PRIOR_BYTES = 150
 
-# Up to this many ids of trusted documents (16 bytes each) are sent to every
-# executor. More are joined by a shuffle, which moves all texts once.
+# Up to this many ids of trusted documents or languages (16 bytes each) are sent
+# to every executor. More are joined by a shuffle, which for the ids moves all
+# texts once.
 BROADCAST_KEYS = 5_000_000
 
 
@@ -383,16 +384,19 @@ def judge_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id",
     perplexity = F.exp(-(F.col("log") + PRIOR_BYTES * mean) / (F.col("bytes") + PRIOR_BYTES))
     quantile = F.percentile_approx(perplexity, 1 - REJECTED_SHARE, 10000)
     highest = held.agg(quantile).first()[0]
-    by_language = (held.groupBy("lang").agg(quantile.alias("own"), F.count("*").alias("n"))
+    by_language = checkpoint(held.groupBy("lang").agg(quantile.alias("own"), F.count("*").alias("n"))
                    .where(F.col("lang").isNotNull() & (F.col("n") * REJECTED_SHARE >= 1)).drop("n"))
+    if by_language.count() <= BROADCAST_KEYS:
+        by_language = F.broadcast(by_language)
     path = scratch_path(spark, "text-verdicts")
     (slim.select("text_hash", "lang").distinct().join(scores, "text_hash").join(by_language, "lang", "left")
      .select(F.col("text_hash").alias("__hash"), F.col("lang").alias("__lang"), perplexity.alias("perplexity"),
              F.coalesce("own", F.lit(highest).cast("double")).alias("highest")).write.parquet(path))
     verdicts = spark.read.parquet(path)
-    kept = docs.drop("perplexity", "highest", "accepted")
-    return (kept.join(verdicts, (F.xxhash64(kept[text]) == F.col("__hash")) & kept[lang].eqNullSafe(F.col("__lang")), "left")
-            .drop("__hash", "__lang")
+    # With the hash in a column, the texts move only if the caller wants them.
+    kept = docs.drop("perplexity", "highest", "accepted").withColumn("__text_hash", F.xxhash64(text))
+    return (kept.join(verdicts, (F.col("__text_hash") == F.col("__hash")) & kept[lang].eqNullSafe(F.col("__lang")), "left")
+            .drop("__text_hash", "__hash", "__lang")
             .withColumn("accepted", F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("highest"), F.lit(True))))
 
 
