@@ -37,7 +37,7 @@ FREQUENT = 2_000_000
 WORKED_BYTES = 1 << 20
 
 # Distinct n-grams that a task collects before it passes them on.
-COLLECTED = 1_000_000
+COLLECTED = 2_000_000
 
 # A language's share of trusted documents that may be rejected.
 REJECTED_SHARE = 0.01
@@ -299,7 +299,7 @@ def score_texts(texts: DataFrame, model: TextModel) -> DataFrame:
     """
     known, shards = model.frequent(), model.shards
 
-    def block(number, hashes, sizes, logs, owners, rare):
+    def block(number, hashes, sizes, logs, missed, rare):
         found, where = np.unique(np.concatenate(rare), return_inverse=True)
         shard = shard_of(found, shards)
         order = np.argsort(shard, kind="stable")
@@ -308,13 +308,13 @@ def score_texts(texts: DataFrame, model: TextModel) -> DataFrame:
         present, first = np.unique(shard[order], return_index=True)
         grams = [g.tobytes() for g in np.split(found[order], first[1:])] if len(found) else []
         return pa.RecordBatch.from_arrays(
-            [pa.array([number]), *(_lists([np.concatenate(x)]) for x in (hashes, sizes, logs, owners)), _lists([place[where]]),
+            [pa.array([number]), *(_lists([np.concatenate(x)]) for x in (hashes, sizes, logs, missed)), _lists([place[where]]),
              pa.array([[{"shard": int(s), "grams": g} for s, g in zip(present, grams, strict=True)]],
                       pa.list_(pa.struct([("shard", pa.int32()), ("grams", pa.binary())])))],
-            names=["block", "hashes", "sizes", "logs", "owners", "places", "asked"])
+            names=["block", "hashes", "sizes", "logs", "missed", "places", "asked"])
 
     def ask(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, texts_in, held = TaskContext.get().partitionId() << 32, 0, [[] for _ in range(5)]
+        number, held = TaskContext.get().partitionId() << 32, [[] for _ in range(5)]
         for batch in stream:
             for part in slices(batch, "text", WORKED_BYTES):
                 hashes = part.column("text_hash").to_numpy()
@@ -322,13 +322,12 @@ def score_texts(texts: DataFrame, model: TextModel) -> DataFrame:
                 logs, missing = known.look_up(grams)
                 owners = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
                 sums = np.bincount(owners, logs, len(sizes))
-                for column, values in zip(held, (hashes, sizes, sums, owners[missing] + np.int32(texts_in), grams[missing]), strict=True):
+                for column, values in zip(held, (hashes, sizes, sums, np.bincount(owners[missing], minlength=len(sizes)), grams[missing]), strict=True):
                     column.append(values)
-                texts_in += len(sizes)
                 if sum(map(len, held[-1])) > COLLECTED:
                     yield block(number, *held)
-                    number, texts_in, held = number + 1, 0, [[] for _ in range(5)]
-        if texts_in:
+                    number, held = number + 1, [[] for _ in range(5)]
+        if held[0]:
             yield block(number, *held)
 
     def total(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -338,11 +337,11 @@ def score_texts(texts: DataFrame, model: TextModel) -> DataFrame:
                 sums = np.frombuffer(row["logs"], np.float64)
                 if row["answers"]:
                     rare = np.concatenate([np.frombuffer(a["logs"], np.float32) for a in row["answers"]])
-                    sums = sums + np.bincount(np.frombuffer(row["owners"], np.int32), rare[np.frombuffer(row["places"], np.int32)], len(sums))
+                    sums = sums + np.bincount(np.repeat(np.arange(len(sums)), np.frombuffer(row["missed"], np.int64)), rare[np.frombuffer(row["places"], np.int32)], len(sums))
                 yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(sizes), pa.array(sums)], names=["text_hash", "bytes", "log"])
 
     blocks = checkpoint(texts.select("text", "text_hash").mapInArrow(
-        ask, "block long, hashes binary, sizes binary, logs binary, owners binary, places binary, asked array<struct<shard int, grams binary>>"))
+        ask, "block long, hashes binary, sizes binary, logs binary, missed binary, places binary, asked array<struct<shard int, grams binary>>"))
     requests = blocks.select("block", F.posexplode("asked").alias("part", "r")).select("r.shard", "block", "part", "r.grams")
     answers = model.answer(requests).groupBy("block").agg(F.array_sort(F.collect_list(F.struct("part", "logs"))).alias("answers"))
     return (blocks.drop("asked").join(answers, "block", "left").mapInArrow(total, "text_hash long, bytes long, log double")
