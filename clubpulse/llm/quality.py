@@ -136,13 +136,28 @@ def _merged(grams: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarr
     return found, np.bincount(where, np.concatenate(counts)).astype(np.int64)
 
 
-def _lists(values: list[np.ndarray]) -> pa.Array:
-    return pa.array([v.tobytes() for v in values], pa.binary())
+def _packed(values: list[np.ndarray]) -> pa.Array:
+    """A compressed value for each array."""
+    codec = pa.Codec("zstd")
+    return pa.array([codec.compress(v.tobytes(), asbytes=True) for v in values], pa.binary())
+
+
+def _unpacked(value: bytes, kind: type = np.int64) -> np.ndarray:
+    return np.frombuffer(pa.input_stream(pa.py_buffer(value), compression="zstd").read(), kind)
+
+
+def _packed_grams(grams: list[np.ndarray]) -> pa.Array:
+    """N-grams in rising order, as differences: these take two bytes each, not eight."""
+    return _packed([np.diff(g, prepend=0) for g in grams])
+
+
+def _unpacked_grams(value: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(value))
 
 
 def count_ngrams(texts: DataFrame, shards: int) -> DataFrame:
     """The n-grams of ``text`` and their counts, one row per shard: (shard,
-    grams, counts) as packed 64-bit numbers. ``text_hash`` decides the half."""
+    grams, counts) with both packed. ``text_hash`` decides the half."""
 
     def passed_on(grams, counts):
         found, n = _merged(grams, counts)
@@ -150,7 +165,7 @@ def count_ngrams(texts: DataFrame, shards: int) -> DataFrame:
         order = np.argsort(shard, kind="stable")
         present, first = np.unique(shard[order], return_index=True)
         return pa.RecordBatch.from_arrays(
-            [pa.array(present, pa.int32()), *(_lists(np.split(v[order], first[1:])) for v in (found, n))],
+            [pa.array(present, pa.int32()), _packed_grams(np.split(found[order], first[1:])), _packed(np.split(n[order], first[1:]))],
             names=["shard", "grams", "counts"])
 
     def count(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,16 +183,16 @@ def count_ngrams(texts: DataFrame, shards: int) -> DataFrame:
             yield passed_on(grams, counts)
 
     def merge(table: pa.Table) -> pa.Table:
-        grams, counts = _merged(*([np.frombuffer(x, np.int64) for x in table[c].to_pylist()] for c in ("grams", "counts")))
-        return pa.table({"shard": table["shard"][:1], "grams": _lists([grams]), "counts": _lists([counts])})
+        grams, counts = _merged(*zip(*_counted(table), strict=True))
+        return pa.table({"shard": table["shard"][:1], "grams": _packed_grams([grams]), "counts": _packed([counts])})
 
     schema = "shard int, grams binary, counts binary"
     return texts.select("text", "text_hash").mapInArrow(count, schema).groupBy("shard").applyInArrow(merge, schema)
 
 
-def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for g, n in zip(batch.column("grams"), batch.column("counts"), strict=True):
-        yield np.frombuffer(g.as_py(), np.int64), np.frombuffer(n.as_py(), np.int64)
+def _counted(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for g, n in zip(rows.column("grams"), rows.column("counts"), strict=True):
+        yield _unpacked_grams(g.as_py()), _unpacked(n.as_py())
 
 
 def _orders(low: list[Order], taken: dict[int, np.ndarray], grams: np.ndarray, counts: np.ndarray) -> list[Order]:
@@ -231,7 +246,7 @@ class TextModel:
 
         def survey(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in stream:
-                for grams, counts in _unpacked(batch):
+                for grams, counts in _counted(batch):
                     for order, g, n in _shard_orders(grams, counts):
                         if order > LOW_ORDER:
                             g, n = np.arange(1, 5), counts_of_counts(n)
@@ -261,7 +276,7 @@ class TextModel:
 
         def run(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in stream:
-                for grams, counts in _unpacked(batch):
+                for grams, counts in _counted(batch):
                     often = counts >= least
                     logs = log_probabilities(_orders(low, taken, grams, counts), grams[often])
                     yield pa.RecordBatch.from_arrays([pa.array(grams[often]), pa.array(counts[often]), pa.array(logs, pa.float32())],
@@ -277,13 +292,13 @@ class TextModel:
         low, taken = self.low, self.discounts
 
         def run(asked: pa.Table, counted: pa.Table) -> pa.Table:
-            wanted = [np.frombuffer(x, np.int64) for x in asked["grams"].to_pylist()]
+            wanted = [_unpacked_grams(x) for x in asked["grams"].to_pylist()]
             logs = []
             if wanted:
-                grams, counts = next(_unpacked(counted), (np.zeros(0, np.int64),) * 2)
+                grams, counts = next(_counted(counted), (np.zeros(0, np.int64),) * 2)
                 found = log_probabilities(_orders(low, taken, grams, counts), np.concatenate(wanted)).astype(np.float32)
                 logs = np.split(found, np.cumsum([len(w) for w in wanted])[:-1])
-            return pa.table({"block": asked["block"], "part": asked["part"], "logs": _lists(logs)})
+            return pa.table({"block": asked["block"], "part": asked["part"], "logs": _packed(logs)})
 
         return requests.groupBy("shard").cogroup(self.counts.groupBy("shard")).applyInArrow(
             run, "block long, part int, logs binary")
@@ -306,9 +321,9 @@ def score_texts(texts: DataFrame, model: TextModel) -> DataFrame:
         place = np.empty(len(found), np.int32)
         place[order] = np.arange(len(found))
         present, first = np.unique(shard[order], return_index=True)
-        grams = [g.tobytes() for g in np.split(found[order], first[1:])] if len(found) else []
+        grams = _packed_grams(np.split(found[order], first[1:])).to_pylist() if len(found) else []
         return pa.RecordBatch.from_arrays(
-            [pa.array([number]), *(_lists([np.concatenate(x)]) for x in (hashes, sizes, logs, missed)), _lists([place[where]]),
+            [pa.array([number]), *(_packed([np.concatenate(x)]) for x in (hashes, sizes, logs, missed)), _packed([place[where]]),
              pa.array([[{"shard": int(s), "grams": g} for s, g in zip(present, grams, strict=True)]],
                       pa.list_(pa.struct([("shard", pa.int32()), ("grams", pa.binary())])))],
             names=["block", "hashes", "sizes", "logs", "missed", "places", "asked"])
@@ -333,11 +348,11 @@ def score_texts(texts: DataFrame, model: TextModel) -> DataFrame:
     def total(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in stream:
             for row in batch.to_pylist():
-                hashes, sizes = np.frombuffer(row["hashes"], np.int64), np.frombuffer(row["sizes"], np.int64)
-                sums = np.frombuffer(row["logs"], np.float64)
+                hashes, sizes, sums = _unpacked(row["hashes"]), _unpacked(row["sizes"]), _unpacked(row["logs"], np.float64)
                 if row["answers"]:
-                    rare = np.concatenate([np.frombuffer(a["logs"], np.float32) for a in row["answers"]])
-                    sums = sums + np.bincount(np.repeat(np.arange(len(sums)), np.frombuffer(row["missed"], np.int64)), rare[np.frombuffer(row["places"], np.int32)], len(sums))
+                    rare = np.concatenate([_unpacked(a["logs"], np.float32) for a in row["answers"]])
+                    owners = np.repeat(np.arange(len(sums)), _unpacked(row["missed"]))
+                    sums = sums + np.bincount(owners, rare[_unpacked(row["places"], np.int32)], len(sums))
                 yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(sizes), pa.array(sums)], names=["text_hash", "bytes", "log"])
 
     blocks = checkpoint(texts.select("text", "text_hash").mapInArrow(

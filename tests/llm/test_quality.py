@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clubpulse.llm import quality
 from clubpulse.llm.quality import (
-    ORDER, Order, TextModel, counts_of_counts, discounts, judge_quality, log_probabilities, lower_counts, ngrams, score_texts)
+    ORDER, Order, TextModel, count_ngrams, counts_of_counts, discounts, judge_quality, log_probabilities, lower_counts, ngrams, score_texts)
 
 
 def sentences(count, seed, junk=False):
@@ -69,6 +69,13 @@ def test_equals_the_formulas(spark, monkeypatch, frequent):
         assert found[r.text_hash].log == pytest.approx(log(r.text.encode(), 1 - (r.text_hash & 1)), rel=1e-5)
 
 
+def test_counts_take_little_room(spark):
+    texts = list(sentences(2000, 6))
+    counted = count_ngrams(spark.createDataFrame([(t, 0) for t in texts], "text string, text_hash long"), 3)
+    room = counted.agg(F.sum(F.octet_length("grams") + F.octet_length("counts"))).first()[0]
+    assert room < 8 * len(np.unique(ngrams([t.encode() for t in texts], np.zeros(len(texts), int))[0]))
+
+
 def test_probabilities_add_up():
     grams, counts = np.unique(ngrams([s.encode() for s in sentences(40, 1)], np.zeros(40, int))[0], return_counts=True)
     orders = []
