@@ -37,7 +37,7 @@ FREQUENT = 2_000_000
 WORKED_BYTES = 1 << 20
 
 # Distinct n-grams that a task collects before it passes them on.
-COLLECTED = 2_000_000
+COLLECTED = 1_000_000
 
 # A language's share of trusted documents that may be rejected.
 REJECTED_SHARE = 0.01
@@ -132,8 +132,11 @@ def _shard_orders(grams: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int,
 
 
 def _merged(grams: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    found, where = np.unique(np.concatenate(grams), return_inverse=True)
-    return found, np.bincount(where, np.concatenate(counts)).astype(np.int64)
+    grams, counts = np.concatenate(grams), np.concatenate(counts)
+    order = np.argsort(grams)
+    grams = grams[order]
+    first = np.flatnonzero(np.diff(grams, prepend=-1))
+    return grams[first], np.add.reduceat(counts[order], first)
 
 
 def _packed(values: list[np.ndarray]) -> pa.Array:

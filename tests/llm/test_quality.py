@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -76,6 +77,16 @@ def test_counts_take_little_room(spark):
     assert room < 8 * len(np.unique(ngrams([t.encode() for t in texts], np.zeros(len(texts), int))[0]))
 
 
+def test_merging_needs_little_memory():
+    grams = [np.arange(i, 2_000_000, 2) for i in (0, 1, 0)]
+    tracemalloc.start()
+    found, counts = quality._merged(grams, [np.ones(len(g), int) for g in grams])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 2_000_000 and counts[:2].tolist() == [2, 1]
+    assert peak < 52 * sum(map(len, grams))
+
+
 def test_probabilities_add_up():
     grams, counts = np.unique(ngrams([s.encode() for s in sentences(40, 1)], np.zeros(40, int))[0], return_counts=True)
     orders = []
