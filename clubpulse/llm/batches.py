@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,6 +17,14 @@ from pyspark.sql.types import StringType, StructType
 SLICE_BYTES = 4 << 20
 
 
+@lru_cache(maxsize=1)
+def kept(build: Callable[[Any], Any], source: Any) -> Any:
+    """``build(source)``, which a Python worker keeps from task to task. It keeps
+    one such object, as a worker serves one operator after another; those that
+    need the room themselves free it by ``kept.cache_clear()``."""
+    return build(source)
+
+
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into consecutive slices of about ``limit`` bytes of text.
     A single longer text is a slice of its own."""

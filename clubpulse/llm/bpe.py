@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import os
-from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from clubpulse.llm.batches import append_columns, raw_texts
-from clubpulse.llm.tokens import byte_letters, cut, piece_table, read_tokenizer
+from clubpulse.llm.batches import append_columns, kept, raw_texts
+from clubpulse.llm.tokens import byte_letters, cut, new_piece_table, read_tokenizer
 
 # Chunks end where the rolling hash of the last WINDOW bytes has CHUNK_BITS
 # leading zero bits, so about every 2^CHUNK_BITS bytes and at the same places
@@ -47,7 +46,7 @@ class ChunkEncoder:
     """
 
     def __init__(self, model: str):
-        self.pieces = piece_table(model)
+        self.pieces = new_piece_table(model)
         tokenizer = self.pieces.tokenizer
         letters = byte_letters()
         self.token_bytes = {i: bytes(letters[c] for c in token)
@@ -93,10 +92,9 @@ class ChunkEncoder:
                             np.frombuffer(ids, "<u4").tolist())).decode(errors="replace")
 
 
-@lru_cache(maxsize=1)
 def chunk_encoder(model: str) -> ChunkEncoder:
     """The worker's encoder for a tokenizer, kept from task to task."""
-    return ChunkEncoder(model)
+    return kept(ChunkEncoder, model)
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, text: str = "text",

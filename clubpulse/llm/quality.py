@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from clubpulse.llm.batches import raw_texts, slices
+from clubpulse.llm.batches import kept, raw_texts, slices
 from clubpulse.session import checkpoint, scratch_path
 
 # The model predicts each byte of a text from the five before it. An n-gram is
@@ -36,6 +36,9 @@ FREQUENT = 2_000_000
 # Text that is turned into n-grams at a time; they take some 40 times its memory.
 WORKED_BYTES = 1 << 20
 
+# Text whose n-grams are looked up at a time; they take some 100 times its memory.
+LOOKED_UP_BYTES = 1 << 18
+
 # Distinct n-grams that a task collects before it passes them on.
 COLLECTED = 1_000_000
 
@@ -172,6 +175,7 @@ def count_ngrams(texts: DataFrame, shards: int) -> DataFrame:
             names=["shard", "grams", "counts"])
 
     def count(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept.cache_clear()
         grams, counts = [], []
         for batch in stream:
             for part in slices(batch, "text", WORKED_BYTES):
@@ -307,15 +311,9 @@ class TextModel:
             run, "block long, part int, logs binary")
 
 
-def score_texts(texts: DataFrame, model: TextModel) -> DataFrame:
-    """(text_hash, bytes, log): the length of each distinct text and its
-    log-probability under the model of the half that it is not in.
-
-    Frequent n-grams are looked up on the spot. Tasks gather the others in blocks
-    and ask the shards for each once a block, so an n-gram that very many
-    documents share is no burden on its shard.
-    """
-    known, shards = model.frequent(), model.shards
+def look_up_texts(stream: Iterator[pa.RecordBatch], known: KnownGrams, shards: int, number: int) -> Iterator[pa.RecordBatch]:
+    """Blocks of texts, numbered from ``number`` on, with the sums of known
+    log-probabilities and the other n-grams, to be asked for by shard."""
 
     def block(number, hashes, sizes, logs, missed, rare):
         found, where = np.unique(np.concatenate(rare), return_inverse=True)
@@ -331,22 +329,36 @@ def score_texts(texts: DataFrame, model: TextModel) -> DataFrame:
                       pa.list_(pa.struct([("shard", pa.int32()), ("grams", pa.binary())])))],
             names=["block", "hashes", "sizes", "logs", "missed", "places", "asked"])
 
+    kept.cache_clear()
+    held = [[] for _ in range(5)]
+    for batch in stream:
+        for part in slices(batch, "text", LOOKED_UP_BYTES):
+            hashes = part.column("text_hash").to_numpy().copy()  # a view would hold on to the whole batch
+            grams, sizes = ngrams(raw_texts(part.column("text")), 1 - (hashes & 1))
+            logs, missing = known.look_up(grams)
+            owners = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+            sums = np.bincount(owners, logs, len(sizes))
+            for column, values in zip(held, (hashes, sizes, sums, np.bincount(owners[missing], minlength=len(sizes)), grams[missing]), strict=True):
+                column.append(values)
+            if sum(map(len, held[-1])) > COLLECTED:
+                yield block(number, *held)
+                number, held = number + 1, [[] for _ in range(5)]
+    if held[0]:
+        yield block(number, *held)
+
+
+def score_texts(texts: DataFrame, model: TextModel) -> DataFrame:
+    """(text_hash, bytes, log): the length of each distinct text and its
+    log-probability under the model of the half that it is not in.
+
+    Frequent n-grams are looked up on the spot. Tasks gather the others in blocks
+    and ask the shards for each once a block, so an n-gram that very many
+    documents share is no burden on its shard.
+    """
+    known, shards = texts.sparkSession.sparkContext.broadcast(model.frequent()), model.shards
+
     def ask(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, held = TaskContext.get().partitionId() << 32, [[] for _ in range(5)]
-        for batch in stream:
-            for part in slices(batch, "text", WORKED_BYTES):
-                hashes = part.column("text_hash").to_numpy()
-                grams, sizes = ngrams(raw_texts(part.column("text")), 1 - (hashes & 1))
-                logs, missing = known.look_up(grams)
-                owners = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-                sums = np.bincount(owners, logs, len(sizes))
-                for column, values in zip(held, (hashes, sizes, sums, np.bincount(owners[missing], minlength=len(sizes)), grams[missing]), strict=True):
-                    column.append(values)
-                if sum(map(len, held[-1])) > COLLECTED:
-                    yield block(number, *held)
-                    number, held = number + 1, [[] for _ in range(5)]
-        if held[0]:
-            yield block(number, *held)
+        return look_up_texts(stream, known.value, shards, TaskContext.get().partitionId() << 32)
 
     def total(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in stream:

@@ -6,12 +6,11 @@ import hashlib
 import os
 import re
 import struct
-from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from clubpulse.llm.batches import append_columns, raw_texts
+from clubpulse.llm.batches import append_columns, kept, raw_texts
 
 # The mark that stands for a space in pieces. No piece has it after another
 # character, so what stands before such a mark encodes apart from what follows.
@@ -139,10 +138,9 @@ class PieceEncoder:
         return text[1:] if self.normalize.prefix and text[:1] == " " else text
 
 
-@lru_cache(maxsize=1)
 def piece_encoder(model: bytes) -> PieceEncoder:
     """The worker's encoder for a model, kept from task to task."""
-    return PieceEncoder(model)
+    return kept(PieceEncoder, model)
 
 
 def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", digests: bool = False) -> DataFrame:

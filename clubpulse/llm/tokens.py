@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 import re
-from functools import lru_cache
 
 import numpy as np
 
+from clubpulse.llm.batches import kept
+
 # A byte-level tokenizer with the usual split pattern never lets a token run
 # across the position before a space that follows a visible character: spaces
 # only start a token or fill one of white space alone. Both sides of such a
@@ -102,9 +103,13 @@ def read_tokenizer(path: str) -> str:
     return json.dumps(model | {"truncation": None, "padding": None}, ensure_ascii=False)
 
 
-@lru_cache(maxsize=1)
-def piece_table(model: str) -> PieceTable:
-    """The worker's table for a tokenizer, kept from task to task."""
+def new_piece_table(model: str) -> PieceTable:
+    """An empty table for a tokenizer."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
     return PieceTable(Tokenizer.from_str(model))
+
+
+def piece_table(model: str) -> PieceTable:
+    """The worker's table for a tokenizer, kept from task to task."""
+    return kept(new_piece_table, model)

@@ -4,12 +4,15 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from clubpulse.llm import quality
+from clubpulse.llm.batches import kept
 from clubpulse.llm.quality import (
-    ORDER, Order, TextModel, count_ngrams, counts_of_counts, discounts, judge_quality, log_probabilities, lower_counts, ngrams, score_texts)
+    ORDER, KnownGrams, Order, TextModel, count_ngrams, counts_of_counts, discounts, judge_quality, log_probabilities, look_up_texts,
+    lower_counts, ngrams, score_texts)
 
 
 def sentences(count, seed, junk=False):
@@ -87,6 +90,27 @@ def test_merging_needs_little_memory():
     assert peak < 52 * sum(map(len, grams))
 
 
+def test_looking_up_needs_little_memory():
+    """Neither batches that are done with nor what an operator before kept stay in memory."""
+    texts = list(sentences(10_000, 7))
+    known = KnownGrams.of(grams := np.unique(ngrams([t.encode() for t in texts], np.arange(len(texts)) & 1)[0]), np.zeros(len(grams), np.float32))
+    batch = pa.record_batch({"text": texts, "text_hash": np.arange(len(texts))})
+    message = batch.serialize()
+
+    def received():
+        for _ in range(10):
+            yield pa.ipc.read_record_batch(pa.py_buffer(message.to_pybytes()), batch.schema)
+
+    kept(bytearray, 60 << 20)
+    tracemalloc.start()
+    blocks = list(look_up_texts(received(), known, 3, 5))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [b["block"][0].as_py() for b in blocks] == [5]
+    assert not kept.cache_info().currsize
+    assert peak < 50 << 20
+
+
 def test_probabilities_add_up():
     grams, counts = np.unique(ngrams([s.encode() for s in sentences(40, 1)], np.zeros(40, int))[0], return_counts=True)
     orders = []
