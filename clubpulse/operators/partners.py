training_partners: find regular visitors once and pair each slot only forwards

Symptom: Pairing people who train together shuffled 858 MB for 0.04 GB of check-ins.
Evidence: Check-ins were read and grouped six times, for each side of the join and again to look for busy slots; days were counted apart and joined back, and each row was copied to three slots.
Fix: Regular visitors are found by a window over the grouped check-ins and kept for both sides. Each slot meets itself and the next one only, and dealt_join counts the keys of both sides in one grouping.
Effect: at 1 GB of input CPU 1467 -> 608 s, shuffle 9.40 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 0.30 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 738 -> 470 MB; at 6 GB of input CPU 6848 -> 2345 s, shuffle 58.18 -> 24.39 GB, spill 0.00 -> 0.00 GB, read 10.75 -> 1.79 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 973 -> 772 MB; with hot keys, at 1 GB of input CPU 1985 -> 1368 s, shuffle 12.99 -> 7.86 GB, spill 0.91 -> 1.41 GB, read 1.75 -> 0.29 GB, longest task 20 -> 37 s, peak JVM execution memory of a task 1242 -> 1443 MB.

@@ -1,23 +1,25 @@
 """People who train together: pairs with check-ins at the same club and
 activity within a short time of each other on many days.
 
-Check-ins are first reduced to one row per person, club, activity, day and
-time slot (slot length = the window) holding the slot's earliest and latest
-time. Two people can only be within the window in the same or adjacent
-slots, and for adjacent slots the closest pair of times is the later slot's
-earliest against the earlier slot's latest, so an equi-join on the slot key
-is exact and never compares check-ins hours apart. A slot with thousands of
-people is dealt to several tasks. People with fewer
-training days than the threshold are dropped first, which is also exact.
+Check-ins are first reduced to one row per person, club, activity and time
+slot (slot length = the window) holding the slot's earliest and latest time.
+Two people can only be within the window in the same or adjacent slots, and
+for adjacent slots the closest pair of times is the later slot's earliest
+against the earlier slot's latest, so an equi-join on the slot key is exact
+and never compares check-ins hours apart. Each slot meets itself and the one
+after it, which finds every pair whoever came first. A slot with thousands of
+people is dealt to several tasks. People with fewer training days than the
+threshold are dropped first, which is also exact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clubpulse.functions.expressions import live
 from clubpulse.functions.joins import dealt_join
+from clubpulse.session import checkpoint
 from clubpulse.sources.tables import ClubTables
 
 
@@ -26,32 +28,36 @@ def training_partners(t: ClubTables, window_minutes: int = 30, min_days: int = 5
     apart on at least ``min_days`` distinct days."""
     w = int(window_minutes)
     minute_of_day = F.hour("ts") * 60 + F.minute("ts")
+    # Slots are numbered over all days. One number after each day stays unused, so
+    # that the last slot of a day isn't adjacent to the first of the next.
+    numbers_a_day = 1439 // w + 2
+    slot = F.unix_date(F.to_date("ts")).cast("long") * numbers_a_day + F.floor(minute_of_day / w)
     slots = (t.checkins.filter(live())
-             .select("person_id", "club_id", "activity_id", F.to_date("ts").alias("day"),
-                     F.floor(minute_of_day / w).alias("slot"), "ts")
-             .groupBy("person_id", "club_id", "activity_id", "day", "slot")
+             .groupBy("person_id", "club_id", "activity_id", slot.alias("slot"))
              .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
     # Someone with fewer training days at a club and activity than min_days
     # cannot share min_days days with anyone there, so they leave before the
     # pairwise join.
-    regulars = (slots.select("person_id", "club_id", "activity_id", "day").distinct()
-                .groupBy("person_id", "club_id", "activity_id").agg(F.count("*").alias("days"))
-                .filter(F.col("days") >= int(min_days)).drop("days"))
-    slots = slots.join(regulars, ["person_id", "club_id", "activity_id"], "left_semi")
-    a = slots.select(F.col("person_id").alias("person_a"), "club_id", "activity_id", "day",
-                     "slot", F.col("first_ts").alias("a_first"), F.col("last_ts").alias("a_last"))
-    b = (slots.withColumn("offset", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
-         .select(F.col("person_id").alias("person_b"), "club_id", "activity_id", "day",
-                 (F.col("slot") - F.col("offset")).alias("slot"), "offset",
-                 F.col("first_ts").alias("b_first"), F.col("last_ts").alias("b_last")))
+    place = Window.partitionBy("person_id", "club_id", "activity_id")
+    regulars = (slots.withColumn("nth_day", F.dense_rank().over(place.orderBy(F.to_date("first_ts"))))
+                .withColumn("days", F.max("nth_day").over(place))
+                .filter(F.col("days") >= int(min_days)).drop("nth_day", "days"))
+    # The join reads them twice on each side, to find busy slots and for the pairs.
+    regulars = checkpoint(regulars)
+    a = regulars.select(F.col("person_id").alias("person_a"), "club_id", "activity_id", "slot",
+                        F.col("last_ts").alias("a_last"))
+    b = (regulars.withColumn("later", F.explode(F.array(F.lit(0), F.lit(1))))
+         .select(F.col("person_id").alias("person_b"), "club_id", "activity_id",
+                 (F.col("slot") - F.col("later")).alias("slot"), "later", F.col("first_ts").alias("b_first")))
     window = F.make_dt_interval(mins=F.lit(w))
-    close = (F.when(F.col("offset") == 0, F.lit(True))
-             .when(F.col("offset") == 1, F.col("b_first") <= F.col("a_last") + window)
-             .otherwise(F.col("a_first") <= F.col("b_last") + window))
-    shared = (dealt_join(a, b, ["club_id", "activity_id", "day", "slot"], "person_a", "person_b")
-              .filter((F.col("person_a") < F.col("person_b")) & close)
-              .select("person_a", "person_b", "club_id", "activity_id", "day").distinct())
-    return (shared.groupBy("person_a", "person_b", "club_id", "activity_id")
+    together = (F.when(F.col("later") == 0, F.col("person_a") < F.col("person_b"))
+                .otherwise((F.col("person_a") != F.col("person_b")) & (F.col("b_first") <= F.col("a_last") + window)))
+    pair = ["person_a", "person_b", "club_id", "activity_id"]
+    shared = (dealt_join(a, b, ["club_id", "activity_id", "slot"], "person_a", "person_b").filter(together)
+              .select(F.least("person_a", "person_b").alias("person_a"), F.greatest("person_a", "person_b").alias("person_b"),
+                      "club_id", "activity_id", F.to_date("b_first").alias("day"))
+              .distinct())
+    return (shared.groupBy(*pair)
             .agg(F.count("*").alias("shared_days"), F.min("day").alias("first_day"),
                  F.max("day").alias("last_day"))
             .filter(F.col("shared_days") >= int(min_days)))

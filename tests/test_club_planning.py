@@ -2,6 +2,7 @@
 inputs are made up."""
 
 import datetime as dt
+import random
 from collections import Counter
 
 from clubpulse.functions.joins import dealt_join
@@ -128,3 +129,23 @@ def test_rows_that_differ_by_the_place_of_a_null_are_no_copies(spark):
               (2, "x", None, "y", None, None, None, None, None, None, 1), (2, "x", None, "y", None, None, None, None, None, None, 1)]
     t = ClubTables.from_frames(spark, {"people": spark.createDataFrame(people, SCHEMAS["people"])})
     assert rows(table_health(t, ["people"])) == [("people", 4, 1, 0)]
+
+
+def test_partners_equal_a_pairwise_count(spark, golden):
+    # Made-up check-ins around midnight, some repeated, some not live or without a person.
+    draw, start = random.Random(5), dt.datetime(2025, 1, 1, 22)
+    data = [(i, draw.randrange(1, 3), 1, draw.choice([1, 2, 3, 4, None]),
+             start + dt.timedelta(days=draw.randrange(8), seconds=draw.randrange(4 * 3600)), None, draw.choice("AAAAAa"))
+            for i in range(300)]
+    live = [(activity, person, at) for _, activity, _, person, at, _, status in data if status == "A" and person]
+    for minutes in (30, 7, 2000):
+        days = {}
+        for activity, a, at in live:
+            for other, b, bt in live:
+                if a < b and activity == other and at.date() == bt.date() and abs(at - bt) <= dt.timedelta(minutes=minutes):
+                    days.setdefault((a, b, 1, activity), set()).add(at.date())
+        expected = [(*k, len(d), min(d), max(d)) for k, d in days.items() if len(d) >= 3]
+        found = training_partners(with_rows(golden, checkins=data), minutes, 3)
+        assert expected and rows(found) == sorted(expected, key=repr), minutes
+    # Only people are joined with each other; regular visitors are found without a join.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
