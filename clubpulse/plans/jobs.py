club_data_handover: list the clubs' folders with few tasks

Symptom: Handing over 0.06 GB of tables to 300 clubs started thousands of tiny tasks, and starting them took as much CPU as their work.
Evidence: To count the written rows, each of the 12 tables was listed by one Spark task for every club's folder: 3,600 of them for 300 clubs.
Fix: As many tasks as run at a time now list the folders of a table, each taking its share.
Effect: at 1 GB of input CPU 2585 -> 1378 s, shuffle 1.98 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 62 -> 50 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 9208 -> 6675 s, shuffle 12.47 -> 12.47 GB, spill 0.00 -> 0.00 GB, read 5.06 -> 5.06 GB, longest task 354 -> 374 s, peak JVM execution memory of a task 587 -> 587 MB; with hot keys, at 1 GB of input CPU 2194 -> 1318 s, shuffle 2.11 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 57 -> 56 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -299,6 +299,9 @@ def hand_over_club_data(spark: SparkSession, tables_dir: str, out_dir: str) -> D
 
 
 def _club_copies_written(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """The copies of one table, a folder for each club. As many tasks as run at a
+    time list these folders; Spark would start one for each."""
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(spark.sparkContext.defaultParallelism))
     return read_written(spark, out_dir, name, StructType([*SCHEMAS[name].fields, StructField(COPY_OF, LongType())]))
 
 

@@ -1,11 +1,12 @@
 """Copies for single clubs, worked out by hand on made-up rows."""
 
 import compare
-from clubpulse.operators.handover import CLUB_COPY_ROWS_SQL
-from clubpulse.plans.jobs import hand_over_club_data, read_club_copy, write_table
+from clubpulse.operators.handover import CLUB_COPY_ROWS_SQL, COPY_OF
+from clubpulse.plans.jobs import hand_over_club_data, read_club_copy, table_path, write_table
 from clubpulse.session import scratch_path
 from clubpulse.sources.schemas import SCHEMAS
 from golden import ts
+from pyspark.sql import functions as F
 
 
 def test_each_club_takes_what_is_its_own(spark, golden):
@@ -39,3 +40,21 @@ def test_each_club_takes_what_is_its_own(spark, golden):
 def test_row_counts_equal_reference(spark, small_dir):
     report = hand_over_club_data(spark, small_dir, scratch_path(spark, "handover-small"))
     assert compare.diff(report, small_dir, CLUB_COPY_ROWS_SQL) is None
+
+
+def test_folders_of_many_clubs_are_listed_by_few_tasks(spark):
+    out, sc = scratch_path(spark, "handover-many"), spark.sparkContext
+    for name in SCHEMAS:
+        if name not in ("api_requests", "request_sessions"):
+            rows = spark.range(40).select(F.col("id").alias(COPY_OF), *[
+                F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
+            rows.coalesce(1).write.partitionBy(COPY_OF).parquet(table_path(out, name))
+    sc.setJobGroup("list-clubs", "folders of clubs")
+    try:
+        copy = read_club_copy(spark, out, 7)
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("list-clubs") for s in tracker.getJobInfo(j).stageIds]
+    assert stages and max(s.numTasks for s in stages) <= sc.defaultParallelism
+    assert copy.people.count() == 1
